@@ -53,3 +53,15 @@ def is_blank(text: Column | str) -> Column:
     """True when the text is null, empty or only white space."""
     t = _col(text)
     return t.isNull() | t.rlike(BLANK_PATTERN)
+
+
+# The same token classes in RE2 syntax (DuckDB), for SQL that states results:
+# Java's Unicode white space spelled out, plus U+001C-U+001F.
+WORD_PATTERN_RE2 = (
+    r"[^\t\n\x{0b}\f\r \x{1c}-\x{1f}\x{85}\x{a0}\x{1680}\x{2000}-\x{200a}"
+    r"\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}]+"
+)
+BLANK_PATTERN_RE2 = (
+    r"[\t\n\x{0b}\f\r \x{1c}-\x{1f}\x{85}\x{a0}\x{1680}\x{2000}-\x{200a}"
+    r"\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}]*"
+)

@@ -127,3 +127,48 @@ def lemma_map(tags: DataFrame, lexicon: DataFrame) -> DataFrame:
     known = tags.select("word").unionByName(lexicon.select("word")).distinct()
     mapped = vocabulary_lemmas(known, tags, lexicon).select("word", "lemma")
     return mapped.where(F.col("word") != F.col("lemma"))
+
+
+# Words that fix the part of speech of the word after them in a sentence:
+# determiners and possessives before a noun, infinitive "to" and modal verbs
+# before a verb, degree adverbs before an adjective.
+CONTEXT_POS = (
+    ("noun", ("a", "an", "the", "this", "that", "these", "those", "my", "your", "his", "her", "its", "our", "their")),
+    ("verb", ("to", "will", "would", "shall", "should", "can", "could", "may", "might", "must")),
+    ("adjective", ("very", "too", "so", "quite", "rather")),
+)
+
+
+def context_pos(previous: Column) -> Column:
+    """Part of speech implied by the preceding word, or null when it implies none."""
+    expr = None
+    for pos, cues in CONTEXT_POS:
+        cond = previous.isin(list(cues))
+        expr = F.when(cond, F.lit(pos)) if expr is None else expr.when(cond, F.lit(pos))
+    return expr
+
+
+def lemma_count_in_context(lines: DataFrame, tags: DataFrame, lexicon: DataFrame, stopwords: DataFrame,
+                           text_col: str = "text", min_len: int = 2) -> DataFrame:
+    """``lemma, n`` where a word's part of speech comes from its sentence, not the word alone.
+
+    Each line is tagged as a whole: the word before a token (stop words
+    included, as they carry the syntax) decides its part of speech when it is
+    a cue; otherwise the word's own tag decides, noun by default.  Stop words
+    and short words are then dropped and the rest counted per lemma.
+    """
+    toks = lines.select(letter_tokens(text_col).alias("_t"))
+    pairs = toks.select(F.explode(F.transform(
+        "_t", lambda w, i: F.struct(w.alias("word"), F.when(i > 0, F.get(F.col("_t"), i - 1)).alias("prev"))
+    )).alias("p"))
+    stop = stopwords.select(F.col("word").alias("_stop")).distinct()
+    kept = pairs.select("p.word", context_pos(F.col("p.prev")).alias("_ctx")).where(F.length("word") >= min_len)
+    kept = kept.join(stop, kept["word"] == stop["_stop"], "left_anti")
+    counts = kept.groupBy("word", "_ctx").agg(F.count(F.lit(1)).alias("n"))
+    t = tags.select(F.col("word").alias("_tw"), F.col("tag"))
+    tagged = counts.join(t, counts["word"] == t["_tw"], "left")
+    tagged = tagged.withColumn("pos", F.coalesce(F.col("_ctx"), pos_of_tag(F.col("tag"))))
+    lex = lexicon.select(F.col("word").alias("_lw"), F.col("pos").alias("_lp"), "lemma").dropDuplicates(["_lw", "_lp"])
+    out = tagged.join(lex, (tagged["word"] == lex["_lw"]) & (tagged["pos"] == lex["_lp"]), "left")
+    out = out.withColumn("lemma", F.coalesce(F.col("lemma"), F.col("word")))
+    return out.groupBy("lemma").agg(F.sum("n").cast("bigint").alias("n"))

@@ -12,10 +12,18 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessera.functions.text import is_blank, letter_tokens, whitespace_words, word_count_of
-from tessera.operators import relational, sketch, text
+from tessera.functions.text import (
+    BLANK_PATTERN_RE2,
+    WORD_PATTERN_RE2,
+    is_blank,
+    letter_tokens,
+    whitespace_words,
+    word_count_of,
+)
+from tessera.operators import pipe, relational, sketch, text
 from tessera.session import new_work_dir, read_table
 from tessera.sources.text_files import write_delimited
+from tessera.streaming.upsert import UpsertTable
 
 CORPUS_COLUMNS = ("doc_path", "line_no", "text", "ingested_at")
 
@@ -159,3 +167,110 @@ def approx_distinct_words_per_file(spark: SparkSession, data_dir: str) -> DataFr
 def approx_top_words(spark: SparkSession, data_dir: str, min_share: float = 0.001) -> DataFrame:
     """Whitespace words making up at least ``min_share`` of all tokens, with their counts."""
     return sketch.frequent_words(corpus(spark, data_dir), min_share)
+
+
+def piped_lemma_count(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The lemma count computed by the outside mapper and reducer programs."""
+    tags, lexicon, stop = lookup_tables(spark, data_dir)
+    return pipe.piped_lemma_count(corpus(spark, data_dir), tags, lexicon, stop)
+
+
+def lemma_count_tagged_in_context(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Lemma counts with each word's part of speech taken from its line, sorted by lemma."""
+    tags, lexicon, stop = lookup_tables(spark, data_dir)
+    return text.lemma_count_in_context(corpus(spark, data_dir), tags, lexicon, stop).orderBy("lemma")
+
+
+def word_count_upsert(spark: SparkSession, data_dir: str, cutoff: str = "2024-07-01 00:00:00",
+                      path: str | None = None) -> DataFrame:
+    """Write the counts of lines loaded before ``cutoff``, merge in the later lines' counts.
+
+    The merge adds counts of words already present and inserts new words;
+    the merged table is left written (version 1 under ``path``) and returned.
+    """
+    lines = corpus(spark, data_dir)
+    at = F.col("ingested_at") < F.lit(cutoff).cast("timestamp_ntz")
+    table = UpsertTable(spark, path or new_work_dir(spark, "word_count_table"), ["word"], ["n"])
+    table.merge(text.word_count(lines.where(at)), 0)
+    return table.merge(text.word_count(lines.where(~at)), 1)
+
+
+# SQL (DuckDB) stating the results over the corpus and lookup tables.
+_WORDS_SQL = f"""
+WITH words AS (
+  SELECT doc_path, unnest(regexp_extract_all(text, '{WORD_PATTERN_RE2}')) AS word FROM corpus_lines
+),
+counts AS (SELECT word, count(*) AS n FROM words GROUP BY word)"""
+FILE_WORD_COUNT_SQL = _WORDS_SQL + "\nSELECT word, n FROM counts"
+TOP_WORDS_SQL = _WORDS_SQL + """
+SELECT (row_number() OVER (ORDER BY n DESC, word))::INT AS rank, word, n
+FROM counts ORDER BY n DESC, word LIMIT 100"""
+WORD_FREQUENCY_RANKING_SQL = f"""
+WITH words AS (SELECT unnest(regexp_extract_all(lower(text), '{WORD_PATTERN_RE2}')) AS word FROM corpus_lines),
+counts AS (SELECT word, count(*) AS n FROM words GROUP BY word)
+SELECT row_number() OVER (ORDER BY n DESC, word) AS rank, word, n FROM counts ORDER BY rank"""
+APPROX_TOP_WORDS_SQL = _WORDS_SQL + """
+SELECT word, n FROM counts WHERE n >= 0.001 * (SELECT sum(n) FROM counts)"""
+_LEMMAS_SQL = """
+WITH toks AS (
+  SELECT doc_path, unnest(regexp_extract_all(lower(text), '[a-z]+')) AS word FROM corpus_lines
+),
+kept AS (
+  SELECT doc_path, word FROM toks
+  WHERE length(word) >= 2 AND word NOT IN (SELECT word FROM stopword_list)
+),
+lex AS (SELECT DISTINCT word, pos, lemma FROM lemma_lexicon),
+tagged AS (
+  SELECT k.doc_path, k.word,
+    CASE substr(t.tag, 1, 1) WHEN 'J' THEN 'adjective' WHEN 'N' THEN 'noun' WHEN 'V' THEN 'verb'
+      WHEN 'R' THEN 'adverb' ELSE 'noun' END AS pos
+  FROM kept k LEFT JOIN word_tags t ON t.word = k.word
+),
+lemmas AS (
+  SELECT g.doc_path, coalesce(l.lemma, g.word) AS lemma
+  FROM tagged g LEFT JOIN lex l ON l.word = g.word AND l.pos = g.pos
+)"""
+LEMMA_COUNT_SQL = _LEMMAS_SQL + "\nSELECT lemma, count(*) AS n FROM lemmas GROUP BY lemma ORDER BY lemma"
+PIPED_LEMMA_COUNT_SQL = LEMMA_COUNT_SQL
+LEMMA_COUNT_PER_FILE_SQL = _LEMMAS_SQL + "\nSELECT doc_path, lemma, count(*) AS n FROM lemmas GROUP BY doc_path, lemma"
+TOP_LEMMAS_PER_FILE_SQL = _LEMMAS_SQL + """,
+per_file AS (SELECT doc_path, lemma, count(*) AS n FROM lemmas GROUP BY doc_path, lemma),
+ranked AS (
+  SELECT doc_path, (row_number() OVER (PARTITION BY doc_path ORDER BY n DESC, lemma))::INT AS rank, lemma, n
+  FROM per_file
+)
+SELECT * FROM ranked WHERE rank <= 10"""
+WORD_DOCUMENT_FREQUENCY_SQL = _LEMMAS_SQL + """
+SELECT lemma, count(DISTINCT doc_path) AS n_files, count(*) AS n FROM lemmas GROUP BY lemma"""
+LEMMA_COUNT_TSV_LINES_SQL = _LEMMAS_SQL + """
+SELECT lemma || chr(9) || CAST(count(*) AS VARCHAR) AS line FROM lemmas GROUP BY lemma"""
+CORPUS_TOKENS_SQL = """
+WITH t AS (SELECT doc_path, line_no, regexp_extract_all(lower(text), '[a-z]+') AS toks FROM corpus_lines)
+SELECT doc_path, line_no, (unnest(range(len(toks))))::INT AS pos, unnest(toks) AS word FROM t"""
+CONTENT_TOKENS_SQL = """
+WITH t AS (SELECT doc_path, line_no, regexp_extract_all(lower(text), '[a-z]+') AS toks FROM corpus_lines),
+all_tokens AS (SELECT doc_path, line_no, (unnest(range(len(toks))))::INT AS pos, unnest(toks) AS word FROM t)
+SELECT * FROM all_tokens
+WHERE length(word) >= 2 AND word NOT IN (SELECT word FROM stopword_list)"""
+VOCABULARY_LEMMAS_SQL = """
+WITH toks AS (SELECT DISTINCT unnest(regexp_extract_all(lower(text), '[a-z]+')) AS word FROM corpus_lines),
+kept AS (SELECT word FROM toks WHERE length(word) >= 2 AND word NOT IN (SELECT word FROM stopword_list)),
+lex AS (SELECT DISTINCT word, pos, lemma FROM lemma_lexicon),
+tagged AS (
+  SELECT k.word, t.tag,
+    CASE substr(t.tag, 1, 1) WHEN 'J' THEN 'adjective' WHEN 'N' THEN 'noun' WHEN 'V' THEN 'verb'
+      WHEN 'R' THEN 'adverb' ELSE 'noun' END AS pos
+  FROM kept k LEFT JOIN word_tags t ON t.word = k.word
+)
+SELECT g.word, g.tag, g.pos, coalesce(l.lemma, g.word) AS lemma
+FROM tagged g LEFT JOIN lex l ON l.word = g.word AND l.pos = g.pos"""
+DISTINCT_CORPUS_LINES_SQL = "SELECT DISTINCT doc_path, line_no, text, ingested_at FROM corpus_lines"
+CORPUS_LINE_STATS_SQL = f"""
+WITH d AS (SELECT DISTINCT doc_path, line_no, text, ingested_at FROM corpus_lines)
+SELECT doc_path, count(*) AS lines,
+  count(*) FILTER (WHERE text IS NULL OR regexp_full_match(text, '{BLANK_PATTERN_RE2}')) AS blank_lines,
+  coalesce(sum(len(regexp_extract_all(text, '{WORD_PATTERN_RE2}'))), 0)::BIGINT AS tokens,
+  coalesce(sum(coalesce(length(text), 0)), 0)::BIGINT AS chars,
+  min(line_no) AS first_line, max(line_no) AS last_line, max(ingested_at) AS last_ingested
+FROM d GROUP BY doc_path"""
+WORD_COUNT_UPSERT_SQL = FILE_WORD_COUNT_SQL

@@ -51,3 +51,21 @@ def vector_stripes(spark: SparkSession, data_dir: str, width: int = 3) -> DataFr
     out = new_work_dir(spark, "vector_stripes")
     write_striped(_vector(spark, data_dir), out, "i", width)
     return read_striped(spark, out).select(F.col("stripe").cast("bigint"), "i", "v")
+
+
+# SQL (DuckDB) stating the results over ``matrix_cells`` and ``vector_entries``.
+_MATVEC_SQL = """
+SELECT m.i, sum(m.v * coalesce(x.v, 0)) AS v
+FROM matrix_cells m LEFT JOIN vector_entries x ON x.i = m.j
+WHERE m.tag = 'M' GROUP BY m.i"""
+MATVEC_IN_MEMORY_SQL = _MATVEC_SQL
+MATVEC_STRIPED_SQL = _MATVEC_SQL
+_PRODUCT_SQL = """
+SELECT a.i, b.j, sum(a.v * b.v) AS v
+FROM (SELECT * FROM matrix_cells WHERE tag = '{left}') a
+JOIN (SELECT * FROM matrix_cells WHERE tag = '{right}') b ON a.j = b.i
+GROUP BY a.i, b.j"""
+MATMUL_TWO_PASS_SQL = _PRODUCT_SQL.format(left="A", right="B")
+MATMUL_ONE_PASS_SQL = f"SELECT * FROM ({MATMUL_TWO_PASS_SQL}) WHERE v <> 0"
+MATRIX_SQUARE_SQL = _PRODUCT_SQL.format(left="A", right="A")
+VECTOR_STRIPES_SQL = "SELECT i // 3 AS stripe, i, v FROM vector_entries"

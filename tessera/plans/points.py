@@ -95,3 +95,24 @@ def kmeans_any_start(spark: SparkSession, data_dir: str, k: int = K) -> DataFram
     result = _stable(spark, data_dir, k)
     report = clustering.cluster_report(_points(spark, data_dir), result)
     return report.select("point_id", "cluster", "cx", "cy")
+
+
+# SQL (DuckDB) stating the first round over ``plane_points``.
+_START_SQL = """
+WITH pts AS (SELECT point_id, x, y FROM plane_points WHERE x IS NOT NULL AND y IS NOT NULL),
+start AS (
+  SELECT (row_number() OVER (ORDER BY point_id) - 1)::INT AS cluster, x AS cx, y AS cy
+  FROM pts ORDER BY point_id LIMIT 3
+),
+dist AS (
+  SELECT p.point_id, p.x, p.y, s.cluster, sqrt((p.x - s.cx) * (p.x - s.cx) + (p.y - s.cy) * (p.y - s.cy)) AS distance
+  FROM pts p, start s
+),
+assigned AS (
+  SELECT point_id, x, y, arg_min(cluster, (distance, -cluster)) AS cluster, min(distance) AS distance
+  FROM dist GROUP BY point_id, x, y
+)"""
+KMEANS_INITIAL_CENTROIDS_SQL = _START_SQL + "\nSELECT * FROM start"
+KMEANS_ASSIGN_SQL = _START_SQL + "\nSELECT point_id, cluster, distance FROM assigned"
+KMEANS_UPDATE_SQL = _START_SQL + """
+SELECT cluster, avg(x) AS cx, avg(y) AS cy, count(*) AS size FROM assigned GROUP BY cluster"""

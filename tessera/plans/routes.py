@@ -133,3 +133,72 @@ def route_pagerank(spark: SparkSession, data_dir: str, iterations: int = 50, bet
     edges = graph.transition_weights(route_edges(_routes(spark, data_dir)))
     rank = graph.pagerank(edges, graph.all_nodes(edges), beta=beta, iterations=iterations)
     return rank.select(F.col("node").alias("airport"), "rank")
+
+
+# SQL (DuckDB) stating the results over ``flight_routes``.
+_EDGES_SQL = """
+WITH edges AS (
+  SELECT DISTINCT src_airport AS src, dst_airport AS dst FROM flight_routes
+  WHERE src_airport IS NOT NULL AND dst_airport IS NOT NULL
+)"""
+ROUTE_EDGE_LIST_SQL = _EDGES_SQL + "\nSELECT src, dst FROM edges"
+# Breadth-first depths; a shortest path never needs more edges than there are codes.
+_DEPTHS_SQL = _EDGES_SQL.replace("WITH edges", "WITH RECURSIVE edges") + """,
+r(node, depth) AS (
+  SELECT DISTINCT dst, 1 FROM edges WHERE src IN ({seeds})
+  UNION
+  SELECT e.dst, r.depth + 1 FROM r JOIN edges e ON e.src = r.node
+  WHERE r.depth < {bound}
+),
+depths AS (SELECT node, min(depth) AS depth FROM r WHERE node NOT IN ({seeds}) GROUP BY node)"""
+_TORONTO = "'YYZ', 'YTO', 'YTZ'"
+_POLAND = "'BZG', 'WAW'"
+_NO_BOUND = "(SELECT count(*) FROM (SELECT src FROM edges UNION SELECT dst FROM edges))"
+ROUTE_REACH_K_SQL = _DEPTHS_SQL.format(seeds=_TORONTO, bound=3) + "\nSELECT node AS airport FROM depths"
+ROUTE_REACH_FIXPOINT_SQL = _EDGES_SQL.replace("WITH edges", "WITH RECURSIVE edges") + f""",
+r(node) AS (
+  SELECT dst FROM edges WHERE src IN ({_POLAND})
+  UNION
+  SELECT e.dst FROM r JOIN edges e ON e.src = r.node
+)
+SELECT node AS airport FROM r WHERE node NOT IN ({_POLAND})"""
+ROUTE_REACH_DEPTH_SQL = _DEPTHS_SQL.format(seeds=_TORONTO, bound=_NO_BOUND) + \
+    "\nSELECT node AS airport, depth::INT AS depth FROM depths"
+ROUTE_REACH_COUNT_SQL = _DEPTHS_SQL.format(seeds=_TORONTO, bound=6) + """
+SELECT k::INT AS k, (SELECT count(*) FROM depths WHERE depth <= k + 1) AS n FROM range(6) t(k)"""
+ROUTE_REACH_PER_SEED_SQL = _EDGES_SQL.replace("WITH edges", "WITH RECURSIVE edges") + """,
+seeds(seed) AS (VALUES ('YYZ'), ('YTO'), ('YTZ'), ('BZG'), ('WAW')),
+r(seed, node) AS (
+  SELECT s.seed, e.dst FROM seeds s JOIN edges e ON e.src = s.seed
+  UNION
+  SELECT r.seed, e.dst FROM r JOIN edges e ON e.src = r.node
+)
+SELECT seed, node AS airport FROM r WHERE node <> seed"""
+ROUTE_AIRPORT_DEGREES_SQL = """
+WITH o AS (
+  SELECT src_airport AS airport, count(*) AS out_routes, count(DISTINCT dst_airport) AS out_airports
+  FROM flight_routes WHERE src_airport IS NOT NULL GROUP BY 1
+),
+i AS (
+  SELECT dst_airport AS airport, count(*) AS in_routes, count(DISTINCT src_airport) AS in_airports
+  FROM flight_routes WHERE dst_airport IS NOT NULL GROUP BY 1
+)
+SELECT coalesce(o.airport, i.airport) AS airport, coalesce(out_routes, 0) AS out_routes,
+  coalesce(in_routes, 0) AS in_routes, coalesce(out_airports, 0) AS out_airports,
+  coalesce(in_airports, 0) AS in_airports
+FROM o FULL OUTER JOIN i ON o.airport = i.airport"""
+AIRPORTS_ORIGIN_ONLY_SQL = """
+SELECT src_airport AS airport FROM flight_routes WHERE src_airport IS NOT NULL
+EXCEPT
+SELECT dst_airport FROM flight_routes WHERE dst_airport IS NOT NULL
+ORDER BY airport"""
+AIRPORTS_BOTH_DIRECTIONS_SQL = """
+SELECT src_airport AS airport FROM flight_routes WHERE src_airport IS NOT NULL
+INTERSECT
+SELECT dst_airport FROM flight_routes WHERE dst_airport IS NOT NULL
+ORDER BY airport"""
+ROUTE_AIRPORT_UNION_SQL = """
+SELECT src_airport AS airport FROM flight_routes WHERE src_airport IS NOT NULL
+UNION
+SELECT dst_airport FROM flight_routes WHERE dst_airport IS NOT NULL
+ORDER BY airport"""

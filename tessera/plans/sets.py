@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tessera.functions.text import WORD_PATTERN_RE2
 from tessera.operators import relational
 from tessera.session import read_table
 from tessera.sources.tagged import count_skipped_tagged_values, parse_tagged_values, values_of
@@ -44,3 +45,27 @@ def tagged_set_difference(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct values under A and never under B, ascending."""
     a, b = _ab(spark, data_dir)
     return relational.difference(a, b).orderBy("value")
+
+
+# SQL (DuckDB) stating the results over the ``set_lines`` table.
+_TAGGED_VALUES_SQL = f"""
+WITH fields AS (
+  SELECT regexp_extract_all(line, '{WORD_PATTERN_RE2}') AS f FROM set_lines
+),
+tagged AS (
+  SELECT f[1] AS tag, TRY_CAST(f[2] AS BIGINT) AS value FROM fields
+  WHERE len(f) = 2 AND f[1] IN ('A', 'B') AND regexp_full_match(f[2], '[+-]?[0-9]+')
+    AND TRY_CAST(f[2] AS BIGINT) IS NOT NULL
+)"""
+SET_LINES_PARSE_SQL = _TAGGED_VALUES_SQL + "\nSELECT tag, value FROM tagged"
+TAGGED_SET_UNION_SQL = _TAGGED_VALUES_SQL + "\nSELECT DISTINCT value FROM tagged ORDER BY value"
+TAGGED_SET_INTERSECTION_SQL = _TAGGED_VALUES_SQL + """
+SELECT value FROM tagged WHERE tag = 'A'
+INTERSECT
+SELECT value FROM tagged WHERE tag = 'B'
+ORDER BY value"""
+TAGGED_SET_DIFFERENCE_SQL = _TAGGED_VALUES_SQL + """
+SELECT value FROM tagged WHERE tag = 'A'
+EXCEPT
+SELECT value FROM tagged WHERE tag = 'B'
+ORDER BY value"""

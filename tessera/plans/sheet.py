@@ -91,3 +91,48 @@ def approx_price_median_by_city(spark: SparkSession, data_dir: str) -> DataFrame
     """Approximate median typed price per city (cities with at least one price)."""
     typed = typed_sheet(raw_sheet(spark, data_dir)).where(F.col("price").isNotNull())
     return sketch.approx_median(typed, "city", "price", "median_price")
+
+
+# SQL (DuckDB) stating the results over the ``order_sheet`` table.
+_TYPED_SHEET_SQL = r"""
+WITH typed_all AS (
+  SELECT
+    id AS r_id, customer AS r_customer, qty AS r_qty, price AS r_price, order_date AS r_order_date,
+    CASE WHEN regexp_full_match(trim(id), '[+-]?[0-9]+') THEN TRY_CAST(trim(id) AS BIGINT) END AS id,
+    CASE WHEN regexp_full_match(trim(customer), '[+-]?[0-9]+') THEN TRY_CAST(trim(customer) AS BIGINT) END AS customer,
+    city, product,
+    CASE WHEN regexp_full_match(trim(qty), '[+-]?[0-9]+') THEN TRY_CAST(trim(qty) AS BIGINT) END AS qty,
+    CASE WHEN regexp_full_match(substr(price, 2), '[0-9]+(\.[0-9]{0,4})?')
+         THEN TRY_CAST(substr(price, 2) AS DECIMAL(18,4)) END AS price,
+    CASE WHEN regexp_full_match(order_date, '[0-9]{4}-[0-9]{2}-[0-9]{2}')
+         THEN TRY_CAST(order_date AS DATE) END AS order_date
+  FROM order_sheet
+),
+typed AS (SELECT id, customer, city, product, qty, price, order_date FROM typed_all)"""
+SHEET_CLEAN_NUMBERS_SQL = _TYPED_SHEET_SQL + "\nSELECT * FROM typed"
+SHEET_SELECTION_SQL = _TYPED_SHEET_SQL + "\nSELECT DISTINCT * FROM typed WHERE qty > 10"
+SHEET_PROJECTION_SQL = "SELECT city, product FROM (SELECT DISTINCT * FROM order_sheet)"
+SHEET_DISTINCT_PROJECTION_SQL = "SELECT DISTINCT city, product FROM order_sheet"
+SHEET_GROUP_AGGREGATE_SQL = _TYPED_SHEET_SQL + """
+SELECT city, round(sum(price), 2)::DECIMAL(38,2) AS result FROM typed GROUP BY city"""
+# The average is rounded half up with integer arithmetic on units of 1e-4.
+SHEET_CITY_SUMMARY_SQL = _TYPED_SHEET_SQL + """
+SELECT city, count(*) AS n_rows, min(price) AS min_price, max(price) AS max_price,
+  CASE WHEN count(price) > 0 THEN
+    (((2 * (sum(price) * 10000)::HUGEINT + 100 * count(price)) // (200 * count(price))) * 0.01)
+  END::DECIMAL(38,2) AS avg_price,
+  round(sum(price), 2)::DECIMAL(38,2) AS sum_price,
+  round(sum(CASE WHEN qty IS NOT NULL AND price IS NOT NULL THEN qty * price END), 2)::DECIMAL(38,2) AS revenue
+FROM typed GROUP BY city"""
+SHEET_BAD_ROWS_SQL = _TYPED_SHEET_SQL + """
+SELECT * FROM (
+  SELECT r_id AS id, r_customer AS customer, city, product, r_qty AS qty, r_price AS price,
+    r_order_date AS order_date,
+    list_filter([
+      CASE WHEN r_id IS NOT NULL AND id IS NULL THEN 'id' END,
+      CASE WHEN r_customer IS NOT NULL AND customer IS NULL THEN 'customer' END,
+      CASE WHEN r_qty IS NOT NULL AND qty IS NULL THEN 'qty' END,
+      CASE WHEN r_price IS NOT NULL AND price IS NULL THEN 'price' END,
+      CASE WHEN r_order_date IS NOT NULL AND order_date IS NULL THEN 'order_date' END], lambda x: x IS NOT NULL) AS failed
+  FROM typed_all
+) WHERE len(failed) > 0"""

@@ -91,3 +91,43 @@ def shop_orders_by_country(spark: SparkSession, data_dir: str) -> DataFrame:
         F.min("order_date").alias("first_order"),
         F.max("order_date").alias("last_order"),
     )
+
+
+# SQL (DuckDB) stating the results over the ``shop_lines`` table.
+_SHOP_SQL = r"""
+WITH parts AS (SELECT string_split(line, chr(9)) AS f FROM shop_lines),
+customers AS (
+  SELECT CASE WHEN regexp_full_match(trim(f[2]), '[+-]?[0-9]+') THEN TRY_CAST(trim(f[2]) AS BIGINT) END AS customer_id,
+         f[3] AS company, f[4] AS contact, f[5] AS country
+  FROM parts WHERE len(f) = 5 AND f[1] = 'Customers'
+),
+orders AS (
+  SELECT CASE WHEN regexp_full_match(trim(f[2]), '[+-]?[0-9]+') THEN TRY_CAST(trim(f[2]) AS BIGINT) END AS order_id,
+         CASE WHEN regexp_full_match(trim(f[3]), '[+-]?[0-9]+') THEN TRY_CAST(trim(f[3]) AS BIGINT) END AS customer_id,
+         CASE WHEN regexp_full_match(f[4], '[0-9]{4}-[0-9]{2}-[0-9]{2}') THEN TRY_CAST(f[4] AS DATE) END AS order_date
+  FROM parts WHERE len(f) = 4 AND f[1] = 'Orders'
+),
+pairs AS (
+  SELECT c.customer_id, c.company, c.contact, c.country,
+         o.order_id, o.customer_id AS order_customer_id, o.order_date
+  FROM customers c JOIN orders o ON c.customer_id = o.customer_id
+)"""
+SHOP_CUSTOMERS_PARSE_SQL = _SHOP_SQL + "\nSELECT * FROM customers"
+SHOP_ORDERS_PARSE_SQL = _SHOP_SQL + "\nSELECT * FROM orders"
+SHOP_INNER_JOIN_SQL = _SHOP_SQL + "\nSELECT * FROM pairs"
+SHOP_LEFT_JOIN_SQL = _SHOP_SQL + """
+SELECT c.customer_id, c.company, c.contact, c.country,
+       o.order_id, o.customer_id AS order_customer_id, o.order_date
+FROM customers c LEFT JOIN orders o ON c.customer_id = o.customer_id"""
+SHOP_RIGHT_JOIN_SQL = _SHOP_SQL + """
+SELECT c.customer_id, c.company, c.contact, c.country,
+       o.order_id, o.customer_id AS order_customer_id, o.order_date
+FROM customers c RIGHT JOIN orders o ON c.customer_id = o.customer_id"""
+SHOP_CUSTOMERS_WITHOUT_ORDERS_SQL = _SHOP_SQL + """
+SELECT DISTINCT * FROM customers c
+WHERE c.customer_id IS NOT NULL
+  AND NOT EXISTS (SELECT 1 FROM orders o WHERE o.customer_id = c.customer_id)"""
+SHOP_ORDERS_BY_COUNTRY_SQL = _SHOP_SQL + """
+SELECT country, count(DISTINCT order_id) AS orders, count(DISTINCT customer_id) AS customers,
+       min(order_date) AS first_order, max(order_date) AS last_order
+FROM pairs GROUP BY country"""
