@@ -139,7 +139,11 @@ class RankIteration:
         return self.nodes.select("node", (F.lit(1.0) / F.lit(self.n)).alias("rank"))
 
     def step(self, rank: DataFrame) -> DataFrame:
-        joined = self.edges.join(rank, self.edges["src"] == rank["node"])
+        # The rank vector arrives hash-partitioned by node from the previous
+        # round's aggregation, matching the cached edges' partitioning by
+        # source, so the hash join reads both sides in place: no shuffle of
+        # the edges and no broadcast of a vector that grows with the graph.
+        joined = self.edges.join(rank.hint("shuffle_hash"), self.edges["src"] == rank["node"])
         summed = joined.groupBy(F.col("dst").alias("node")).agg(F.sum(F.col("weight") * F.col("rank")).alias("_s"))
         return summed.select("node", (F.lit(self.beta) * F.col("_s") + self.teleport).alias("rank"))
 

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.operators import linalg
-from tessera.session import new_work_dir, read_table
+from tessera.session import default_parallelism, new_work_dir, read_table
 from tessera.sources.matrix import read_striped, write_striped
 
 
@@ -23,10 +23,24 @@ def matvec_in_memory(spark: SparkSession, data_dir: str) -> DataFrame:
     return linalg.matvec(_cells(spark, data_dir, "M"), _vector(spark, data_dir), broadcast=True)
 
 
-def matvec_striped(spark: SparkSession, data_dir: str, width: int = 3) -> DataFrame:
-    """M times the vector, the vector written in stripes of ``width`` indices and joined per stripe."""
+def stripe_width(vector: DataFrame, stripes: int) -> int:
+    """A stripe width that splits the vector's index range into about ``stripes`` stripes."""
+    top = vector.agg(F.max("i")).first()[0]
+    return max(1, -(-(int(top or 0) + 1) // max(1, stripes)))
+
+
+def matvec_striped(spark: SparkSession, data_dir: str, width: int | None = None) -> DataFrame:
+    """M times the vector, the vector written in stripes of ``width`` indices and joined per stripe.
+
+    The result does not depend on the width.  By default the width gives
+    about one stripe per shuffle partition, so each stripe folder holds a
+    sizeable file instead of three entries.
+    """
+    vector = _vector(spark, data_dir)
+    if width is None:
+        width = stripe_width(vector, default_parallelism(spark))
     out = new_work_dir(spark, "vector_stripes")
-    write_striped(_vector(spark, data_dir), out, "i", width)
+    write_striped(vector, out, "i", width)
     return linalg.matvec_striped(_cells(spark, data_dir, "M"), read_striped(spark, out), width)
 
 

@@ -136,8 +136,8 @@ def list_subdirs(spark: SparkSession, path: str) -> list[str]:
 
 
 def stream_source_path(spark: SparkSession, path: str) -> str:
-    """A path the file stream source accepts: folders as they are, a single file as a glob."""
-    if is_directory(spark, path):
+    """A path the file stream source accepts: folders and globs as they are, a single file as a glob."""
+    if any(ch in path for ch in "*?[{") or is_directory(spark, path):
         return path
     head, _, name = path.rstrip("/").rpartition("/")
     return f"{head}/[{name[0]}]{name[1:]}"
