@@ -253,33 +253,34 @@ def reach(edges: DataFrame, seeds: DataFrame, max_depth: int | None = None, by:
     ``edges`` are ``src, dst`` pairs and ``seeds`` a ``node`` frame (with a
     ``by`` column to search from each seed separately, e.g. ``seed``).
     depth is the least number of edges; the search stops when a round
-    reaches nothing new, or after ``max_depth`` rounds.  Each round's new
-    frontier is checkpointed, so the loop keeps a short lineage.
+    reaches nothing new, or after ``max_depth`` rounds.
+
+    Each round expands only the newest frontier and removes what was
+    reached before; the new frontier is checkpointed, so every later plan
+    starts from materialised frontiers and the lineage never grows.
     """
     keys = [by] if by else []
     links = cache(edges.select("src", "dst").distinct())
-    start = seeds.select(*keys, "node").distinct()
-    visited_parts = [cut_lineage(start)]
-    frontier = visited_parts[0]
+    start = cut_lineage(seeds.select(*keys, "node").distinct())
+    reached = [start]
     found: list[DataFrame] = []
+    frontier = start
     depth = 0
     while max_depth is None or depth < max_depth:
         depth += 1
-        step = frontier.join(links, frontier["node"] == links["src"]).select(*keys, F.col("dst").alias("node")).distinct()
-        visited = visited_parts[0]
-        for part in visited_parts[1:]:
+        visited = reached[0]
+        for part in reached[1:]:
             visited = visited.unionByName(part)
-        fresh = step.join(visited, [*keys, "node"], "left_anti")
-        fresh = cut_lineage(fresh.withColumn("depth", F.lit(depth)))
+        step = frontier.join(links, frontier["node"] == links["src"]).select(*keys, F.col("dst").alias("node")).distinct()
+        fresh = cut_lineage(step.join(visited, [*keys, "node"], "left_anti").withColumn("depth", F.lit(depth)))
         if fresh.isEmpty():
             break
         found.append(fresh)
-        visited_parts.append(fresh.select(*keys, "node"))
         frontier = fresh.select(*keys, "node")
+        reached.append(frontier)
     links.unpersist(blocking=False)
     if not found:
-        empty = start.limit(0).withColumn("depth", F.lit(0))
-        return empty.select(*keys, "node", F.col("depth").cast("int"))
+        return start.where(F.lit(False)).select(*keys, "node", F.lit(0).alias("depth"))
     out = found[0]
     for part in found[1:]:
         out = out.unionByName(part)

@@ -21,7 +21,7 @@ from tessera.functions.text import (
     word_count_of,
 )
 from tessera.operators import pipe, relational, sketch, text
-from tessera.session import new_work_dir, read_table
+from tessera.session import new_work_dir, read_table, spread
 from tessera.sources.text_files import write_delimited
 from tessera.streaming.upsert import UpsertTable
 
@@ -29,7 +29,8 @@ CORPUS_COLUMNS = ("doc_path", "line_no", "text", "ingested_at")
 
 
 def corpus(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "corpus_lines").select(*CORPUS_COLUMNS)
+    """The corpus lines, spread over all cores when the table arrives in few splits."""
+    return spread(read_table(spark, data_dir, "corpus_lines").select(*CORPUS_COLUMNS), "doc_path", "line_no")
 
 
 def lookup_tables(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame, DataFrame]:

@@ -141,3 +141,16 @@ def stream_source_path(spark: SparkSession, path: str) -> str:
         return path
     head, _, name = path.rstrip("/").rpartition("/")
     return f"{head}/[{name[0]}]{name[1:]}"
+
+
+def spread(df: DataFrame, *cols: str) -> DataFrame:
+    """Hash-partition ``df`` by ``cols`` when its scan has fewer partitions than the cluster has cores.
+
+    Large inputs arrive in many file splits and pass through unchanged; a
+    small table stored as one row group would otherwise be tokenised or
+    parsed by a single task.
+    """
+    target = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= target:
+        return df
+    return df.repartition(target, *cols)

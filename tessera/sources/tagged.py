@@ -12,11 +12,12 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.functions.parse import parse_iso_date, parse_long
 from tessera.functions.text import whitespace_words
+from tessera.sources.text_files import read_lines
 
 # Field rules understood by ``parse_tagged_tables``.
 FIELD_RULES = ("long", "date", "string")
@@ -92,3 +93,14 @@ def parse_tagged_tables(lines: DataFrame, layouts: Mapping[str, Sequence[tuple[s
                         line_col: str = "line", sep: str = "\t") -> dict[str, DataFrame]:
     """One DataFrame per tag of ``layouts``; lines with other tags or widths are skipped."""
     return {tag: parse_tagged_table(lines, tag, fields, line_col, sep) for tag, fields in layouts.items()}
+
+
+def read_tagged_values(spark: SparkSession, paths: str | Sequence[str], tags: Sequence[str] = ("A", "B")) -> DataFrame:
+    """``tag, value`` from tagged-value text file(s)."""
+    return parse_tagged_values(read_lines(spark, paths, column="line"), "line", tags)
+
+
+def read_tagged_tables(spark: SparkSession, paths: str | Sequence[str], layouts: Mapping[str, Sequence[tuple[str, str]]],
+                       sep: str = "\t") -> dict[str, DataFrame]:
+    """One DataFrame per tag from tagged-table text file(s)."""
+    return parse_tagged_tables(read_lines(spark, paths, column="line"), layouts, "line", sep)
