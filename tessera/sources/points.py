@@ -25,7 +25,7 @@ def number_lines(lines: DataFrame, id_col: str = "point_id") -> DataFrame:
     splits = tagged.groupBy("_file", "_start").agg(F.count(F.lit(1)).alias("_rows"), F.min("_mid").alias("_first"))
     w = Window.orderBy("_file", "_start").rowsBetween(Window.unboundedPreceding, -1)
     offsets = splits.select("_file", "_start", "_first", F.coalesce(F.sum("_rows").over(w), F.lit(0)).alias("_offset"))
-    numbered = tagged.join(F.broadcast(offsets), ["_file", "_start"])
+    numbered = tagged.join(offsets, ["_file", "_start"])
     numbered = numbered.withColumn(id_col, (F.col("_offset") + F.col("_mid") - F.col("_first")).cast("bigint"))
     return numbered.drop("_file", "_start", "_mid", "_first", "_offset")
 
