@@ -35,7 +35,7 @@ def jobs() -> dict[str, object]:
 
 
 def _write(df: DataFrame, out: str, fmt: str) -> None:
-    writer = df.write.mode("overwrite")
+    writer = df.write
     if fmt == "csv":
         writer.option("header", True).csv(out)
     else:

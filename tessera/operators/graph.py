@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from tessera.functions.parse import parse_fraction
 from tessera.operators.linalg import stripe_of
-from tessera.session import cache, cut_lineage, default_parallelism, path_exists, write_and_read
+from tessera.session import cache, complete_attempt, cut_lineage, default_parallelism, new_attempt, write_and_read
 
 DEFAULT_ITERATIONS = 50
 DEFAULT_BETA = 0.8
@@ -182,10 +182,11 @@ def pagerank_trace(edges: DataFrame, path: str, nodes: DataFrame | None = None,
                    partitions: int | None = None) -> DataFrame:
     """``iteration, node, rank`` for the start vector and every round, written under ``path``.
 
-    Round ``t`` is written to ``path/iteration=t`` and the next round reads
-    it back, so each written round is also the lineage cut.  With
-    ``resume``, a run that finds rounds already written continues after the
-    last complete one instead of starting again.
+    Round ``t`` is written to an attempt folder under ``path/iteration=t``
+    and the next round reads it back, so each written round is also the
+    lineage cut.  With ``resume``, a run that finds rounds already complete
+    continues after the last one instead of starting again; nothing written
+    before is deleted.
     """
     spark = edges.sparkSession
     if nodes is None:
@@ -194,23 +195,32 @@ def pagerank_trace(edges: DataFrame, path: str, nodes: DataFrame | None = None,
     uniform = (beta < 1.0 and topic is None) if uniform_teleport is None else uniform_teleport
     it = RankIteration(edges, nodes, beta, topic, uniform, partitions)
 
-    def done(t: int) -> bool:
-        return path_exists(spark, f"{path}/iteration={t}/_SUCCESS")
+    def round_dir(t: int) -> str:
+        return f"{path.rstrip('/')}/iteration={t}"
 
-    first = 0
+    written: list[str] = []
     if resume:
-        while first <= iterations and done(first):
-            first += 1
-    if first == 0:
-        rank = write_and_read(it.start(), f"{path}/iteration=0")
-        first = 1
+        while len(written) <= iterations:
+            done = complete_attempt(spark, round_dir(len(written)))
+            if done is None:
+                break
+            written.append(done)
+    if not written:
+        target = new_attempt(round_dir(0))
+        rank = write_and_read(it.start(), target)
+        written.append(target)
     else:
-        rank = spark.read.parquet(f"{path}/iteration={first - 1}")
-    for t in range(first, iterations + 1):
-        rank = write_and_read(it.step(rank), f"{path}/iteration={t}")
+        rank = spark.read.parquet(written[-1])
+    for t in range(len(written), iterations + 1):
+        target = new_attempt(round_dir(t))
+        rank = write_and_read(it.step(rank), target)
+        written.append(target)
     it.release()
-    trace = spark.read.parquet(path)
-    return trace.select(F.col("iteration").cast("int"), "node", "rank")
+    trace = None
+    for t, where in enumerate(written):
+        part = spark.read.parquet(where).select(F.lit(t).alias("iteration"), "node", "rank")
+        trace = part if trace is None else trace.unionByName(part)
+    return trace
 
 
 def pagerank_until_converged(edges: DataFrame, nodes: DataFrame | None = None, beta: float = DEFAULT_BETA,

@@ -119,7 +119,7 @@ def corpus_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the letter-token table (doc_path, line_no, pos, word) and return it as written."""
     tokens = text.token_table(corpus(spark, data_dir))
     out = new_work_dir(spark, "corpus_tokens")
-    tokens.write.mode("overwrite").parquet(out)
+    tokens.write.parquet(out)
     return spark.read.parquet(out)
 
 
@@ -141,7 +141,7 @@ def distinct_corpus_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Drop re-ingested copies (one row per file line), write the table and return it."""
     lines = corpus(spark, data_dir).dropDuplicates(["doc_path", "line_no"])
     out = new_work_dir(spark, "distinct_lines")
-    lines.write.mode("overwrite").parquet(out)
+    lines.write.parquet(out)
     return spark.read.parquet(out)
 
 

@@ -34,7 +34,7 @@ def typed_sheet(raw: DataFrame) -> DataFrame:
 def sheet_clean_numbers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Type the order sheet, write the typed table and return it as written."""
     out = new_work_dir(spark, "typed_sheet")
-    typed_sheet(raw_sheet(spark, data_dir)).write.mode("overwrite").parquet(out)
+    typed_sheet(raw_sheet(spark, data_dir)).write.parquet(out)
     return spark.read.parquet(out)
 
 
@@ -46,8 +46,8 @@ def sheet_bad_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     clean, bad = cleaning.split_clean_and_failed(raw_sheet(spark, data_dir), SHEET_RULES, FAILURE_ORDER)
     out = new_work_dir(spark, "sheet_split")
-    clean.write.mode("overwrite").parquet(f"{out}/typed")
-    bad.write.mode("overwrite").parquet(f"{out}/quarantine")
+    clean.write.parquet(f"{out}/typed")
+    bad.write.parquet(f"{out}/quarantine")
     return spark.read.parquet(f"{out}/quarantine")
 
 

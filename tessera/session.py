@@ -118,7 +118,7 @@ def write_and_read(df: DataFrame, path: str) -> DataFrame:
     A written table is the lineage cut of choice for state that is also a
     result: it survives executor loss and can be resumed from.
     """
-    df.write.mode("overwrite").parquet(path)
+    df.write.parquet(path)
     return df.sparkSession.read.parquet(path)
 
 
@@ -154,3 +154,21 @@ def spread(df: DataFrame, *cols: str) -> DataFrame:
     if df.rdd.getNumPartitions() >= target:
         return df
     return df.repartition(target, *cols)
+
+
+def new_attempt(folder: str) -> str:
+    """A fresh sub-folder of ``folder`` for one attempt at writing a result.
+
+    Results that may be rewritten after a failure (a streaming batch run
+    again, a resumed iteration) go to a new attempt folder each time, so no
+    earlier output is ever deleted; readers take a complete attempt.
+    """
+    return f"{folder.rstrip('/')}/attempt={uuid.uuid4().hex[:12]}"
+
+
+def complete_attempt(spark: SparkSession, folder: str) -> str | None:
+    """The first complete attempt folder (one holding ``_SUCCESS``) of ``folder``, if any."""
+    for name in sorted(list_subdirs(spark, folder)):
+        if name.startswith("attempt=") and path_exists(spark, f"{folder}/{name}/_SUCCESS"):
+            return f"{folder.rstrip('/')}/{name}"
+    return None

@@ -24,12 +24,12 @@ def read_vector(spark: SparkSession, path: str, sep: str = ";") -> DataFrame:
     return spark.read.csv(path, sep=sep, schema="i bigint, v double", header=False)
 
 
-def write_matrix(df: DataFrame, path: str, sep: str = ";", mode: str = "overwrite") -> str:
+def write_matrix(df: DataFrame, path: str, sep: str = ";", mode: str = "errorifexists") -> str:
     df.write.mode(mode).csv(path, sep=sep, header=False)
     return path
 
 
-def write_striped(df: DataFrame, path: str, index_col: str = "i", width: int = 3, mode: str = "overwrite") -> str:
+def write_striped(df: DataFrame, path: str, index_col: str = "i", width: int = 3, mode: str = "errorifexists") -> str:
     """Write ``df`` with one folder per stripe ``index_col div width``."""
     df.withColumn("stripe", stripe_of(index_col, width)).write.mode(mode).partitionBy("stripe").parquet(path)
     return path

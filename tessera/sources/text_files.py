@@ -21,7 +21,7 @@ def read_lines(spark: SparkSession, paths: str | Sequence[str], column: str = "t
     return spark.read.text(list(paths)).withColumnRenamed("value", column)
 
 
-def write_lines(df: DataFrame, path: str, column: str | None = None, mode: str = "overwrite") -> str:
+def write_lines(df: DataFrame, path: str, column: str | None = None, mode: str = "errorifexists") -> str:
     """Write one text line per row of the single string column (or ``column``)."""
     col = column or df.columns[0]
     df.select(F.col(col).alias("value")).write.mode(mode).text(path)
@@ -34,7 +34,7 @@ def delimited_line(columns: Sequence[str | Column], sep: str = "\t") -> Column:
     return F.concat_ws(sep, *cols)
 
 
-def write_delimited(df: DataFrame, path: str, sep: str = "\t", mode: str = "overwrite") -> str:
+def write_delimited(df: DataFrame, path: str, sep: str = "\t", mode: str = "errorifexists") -> str:
     """Write every row as ``v1<sep>v2...`` text lines (e.g. ``word<TAB>count``)."""
     return write_lines(df.select(delimited_line(df.columns, sep).alias("value")), path, mode=mode)
 

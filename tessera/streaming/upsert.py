@@ -2,11 +2,12 @@
 
 A table lives in a folder of versions, ``v=<n>``; version ``n`` is version
 ``n - 1`` merged with batch ``n`` (present keys add their values, new keys
-are inserted, other keys are untouched).  A version is complete when Spark's
-``_SUCCESS`` marker is in its folder.  Because a version is a pure function
-of the previous version and its batch, re-running a batch after a failure
-rewrites the same version with the same rows: a streaming restart neither
-loses nor double-counts anything.
+are inserted, other keys are untouched).  Each write of a version goes to a
+new attempt folder and is complete when Spark's ``_SUCCESS`` marker is in
+it.  Because a version is a pure function of the previous version and its
+batch, re-running a batch after a failure writes the same rows again: a
+streaming restart neither loses nor double-counts anything, and nothing
+written before is deleted.
 
 Every merge rewrites the table (a full outer join on the keys with the
 batch), which costs one pass over the table per batch.
@@ -19,7 +20,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessera.session import list_subdirs, path_exists
+from tessera.session import complete_attempt, list_subdirs, new_attempt
 
 
 class UpsertTable:
@@ -34,14 +35,15 @@ class UpsertTable:
     def version_path(self, version: int) -> str:
         return f"{self.path}/v={version}"
 
+    def _complete(self, version: int) -> str | None:
+        return complete_attempt(self.spark, self.version_path(version))
+
     def versions(self) -> list[int]:
         """Complete versions, ascending."""
         found = []
         for name in list_subdirs(self.spark, self.path):
-            if name.startswith("v=") and name[2:].isdigit():
-                v = int(name[2:])
-                if path_exists(self.spark, f"{self.version_path(v)}/_SUCCESS"):
-                    found.append(v)
+            if name.startswith("v=") and name[2:].isdigit() and self._complete(int(name[2:])):
+                found.append(int(name[2:]))
         return sorted(found)
 
     def latest(self, before: int | None = None) -> int | None:
@@ -50,9 +52,8 @@ class UpsertTable:
 
     def read(self, version: int | None = None) -> DataFrame | None:
         v = self.latest() if version is None else version
-        if v is None:
-            return None
-        return self.spark.read.parquet(self.version_path(v))
+        where = self._complete(v) if v is not None else None
+        return self.spark.read.parquet(where) if where else None
 
     def merge(self, batch: DataFrame, version: int) -> DataFrame:
         """Write version ``version`` = (latest version below it) merged with ``batch``."""
@@ -61,7 +62,7 @@ class UpsertTable:
         if base_version is None:
             merged = partial
         else:
-            base = self.spark.read.parquet(self.version_path(base_version))
+            base = self.read(base_version)
             b = base.select(*self.keys, *[F.col(v).alias(f"_old_{v}") for v in self.values])
             joined = b.join(partial, self.keys, "full_outer")
             merged = joined.select(
@@ -70,5 +71,6 @@ class UpsertTable:
                   for v in self.values],
             )
         casts = [F.col(k) for k in self.keys] + [F.col(v).cast("bigint").alias(v) for v in self.values]
-        merged.select(*casts).write.mode("overwrite").parquet(self.version_path(version))
-        return self.spark.read.parquet(self.version_path(version))
+        target = new_attempt(self.version_path(version))
+        merged.select(*casts).write.parquet(target)
+        return self.spark.read.parquet(target)
