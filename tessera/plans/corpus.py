@@ -57,7 +57,13 @@ def file_word_count(spark: SparkSession, data_dir: str) -> DataFrame:
 
     The written lines are read back, so the result is what the files hold.
     """
-    counts = text.word_count(corpus(spark, data_dir))
+    return word_count_lines(corpus(spark, data_dir))
+
+
+def word_count_lines(lines: DataFrame, text_col: str = "text") -> DataFrame:
+    """Whitespace word counts of ``lines`` written as ``word<TAB>count`` lines and read back."""
+    spark = lines.sparkSession
+    counts = text.word_count(lines, text_col)
     out = new_work_dir(spark, "word_counts")
     write_delimited(counts, out)
     return read_count_lines(spark, out, "word")

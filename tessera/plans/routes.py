@@ -30,7 +30,12 @@ def _routes(spark: SparkSession, data_dir: str) -> DataFrame:
 def route_edges(routes: DataFrame) -> DataFrame:
     """Distinct ``src, dst`` airport pairs with both codes present."""
     pairs = routes.select(F.col("src_airport").alias("src"), F.col("dst_airport").alias("dst"))
-    return pairs.where(F.col("src").isNotNull() & F.col("dst").isNotNull()).distinct()
+    return edges_of_pairs(pairs)
+
+
+def edges_of_pairs(pairs: DataFrame) -> DataFrame:
+    """Distinct ``src, dst`` pairs with both codes present (e.g. from ``read_route_lines``)."""
+    return pairs.where(F.col("src").isNotNull() & F.col("dst").isNotNull()).select("src", "dst").distinct()
 
 
 def _seed_frame(spark: SparkSession, seeds: Sequence[str], by: str | None = None) -> DataFrame:

@@ -24,27 +24,37 @@ def set_lines_skipped(spark: SparkSession, data_dir: str) -> DataFrame:
     return count_skipped_tagged_values(_set_lines(spark, data_dir))
 
 
-def _ab(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
-    tagged = parse_tagged_values(_set_lines(spark, data_dir))
-    return values_of(tagged, "A"), values_of(tagged, "B")
+SET_OPERATIONS = {
+    "union": relational.union_distinct,
+    "intersection": relational.intersection,
+    "difference": relational.difference,
+}
+
+
+def set_algebra(tagged: DataFrame, operation: str) -> DataFrame:
+    """Distinct ``value`` of A op B over parsed ``tag, value`` rows, ascending."""
+    if operation not in SET_OPERATIONS:
+        raise ValueError(f"unknown set operation {operation!r}; use one of {sorted(SET_OPERATIONS)}")
+    return SET_OPERATIONS[operation](values_of(tagged, "A"), values_of(tagged, "B")).orderBy("value")
+
+
+def _tagged(spark: SparkSession, data_dir: str) -> DataFrame:
+    return parse_tagged_values(_set_lines(spark, data_dir))
 
 
 def tagged_set_union(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct values under A or B, ascending."""
-    a, b = _ab(spark, data_dir)
-    return relational.union_distinct(a, b).orderBy("value")
+    return set_algebra(_tagged(spark, data_dir), "union")
 
 
 def tagged_set_intersection(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct values under both A and B, ascending."""
-    a, b = _ab(spark, data_dir)
-    return relational.intersection(a, b).orderBy("value")
+    return set_algebra(_tagged(spark, data_dir), "intersection")
 
 
 def tagged_set_difference(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct values under A and never under B, ascending."""
-    a, b = _ab(spark, data_dir)
-    return relational.difference(a, b).orderBy("value")
+    return set_algebra(_tagged(spark, data_dir), "difference")
 
 
 # SQL (DuckDB) stating the results over the ``set_lines`` table.

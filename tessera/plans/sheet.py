@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from tessera.operators import cleaning, relational, sketch
 from tessera.session import new_work_dir, read_table
+from tessera.sources.text_files import read_header_csv
 
 SHEET_COLUMNS = ("id", "customer", "city", "product", "qty", "price", "order_date")
 SHEET_RULES = {"id": "int", "customer": "int", "qty": "int", "price": "money", "order_date": "date"}
@@ -31,13 +32,24 @@ def typed_sheet(raw: DataFrame) -> DataFrame:
     return cleaning.clean_numeric(raw.select(*SHEET_COLUMNS), SHEET_RULES)
 
 
-def sheet_clean_numbers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Type the order sheet, write the typed table and return it as written."""
+def read_sheet_csv(spark: SparkSession, path: str) -> DataFrame:
+    """The order sheet from a header CSV, every column read as text."""
+    return read_header_csv(spark, path).select(*SHEET_COLUMNS)
+
+
+def clean_numbers(raw: DataFrame) -> DataFrame:
+    """Type a raw sheet, write the typed table and return it as written."""
+    spark = raw.sparkSession
     out = new_work_dir(spark, "typed_sheet")
-    typed_sheet(raw_sheet(spark, data_dir)).write.parquet(out)
+    typed_sheet(raw).write.parquet(out)
     return spark.read.parquet(out)
 
 
+def sheet_clean_numbers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Type the order sheet, write the typed table and return it as written."""
+    return clean_numbers(raw_sheet(spark, data_dir))
+
+
 def sheet_bad_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Split the sheet into a typed table and a quarantine of rows with a failing cell.
 
@@ -51,9 +63,14 @@ def sheet_bad_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(f"{out}/quarantine")
 
 
+def selection(raw: DataFrame, column: str = "qty", op: str = ">", value=10) -> DataFrame:
+    """Distinct typed rows of a raw sheet where ``column op value`` holds."""
+    return relational.select_where(typed_sheet(raw), column, op, value)
+
+
 def sheet_selection(spark: SparkSession, data_dir: str, column: str = "qty", op: str = ">", value=10) -> DataFrame:
     """Distinct typed rows where ``column op value`` holds (default: qty > 10)."""
-    return relational.select_where(typed_sheet(raw_sheet(spark, data_dir)), column, op, value)
+    return selection(raw_sheet(spark, data_dir), column, op, value)
 
 
 def sheet_projection(spark: SparkSession, data_dir: str, columns: Sequence[str] = ("city", "product")) -> DataFrame:
@@ -66,10 +83,15 @@ def sheet_distinct_projection(spark: SparkSession, data_dir: str) -> DataFrame:
     return raw_sheet(spark, data_dir).select("city", "product").distinct()
 
 
+def group_aggregate(raw: DataFrame, key: str = "city", value: str = "price", func: str = "sum") -> DataFrame:
+    """Group a typed raw sheet by ``key`` and apply count/min/max/avg/sum to ``value``."""
+    return relational.group_aggregate(typed_sheet(raw), key, value, func)
+
+
 def sheet_group_aggregate(spark: SparkSession, data_dir: str, key: str = "city", value: str = "price",
                           func: str = "sum") -> DataFrame:
     """Group the typed sheet by ``key`` and apply count/min/max/avg/sum to ``value``."""
-    return relational.group_aggregate(typed_sheet(raw_sheet(spark, data_dir)), key, value, func)
+    return group_aggregate(raw_sheet(spark, data_dir), key, value, func)
 
 
 def sheet_city_summary(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -48,7 +48,11 @@ def shop_orders_parse(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def shop_join(spark: SparkSession, data_dir: str, side: str | None = None) -> DataFrame:
     """Customers paired with their orders; ``side`` 'left' or 'right' keeps the unmatched rows too."""
-    customers, orders = _shop(spark, data_dir)
+    return join_tables(*_shop(spark, data_dir), side)
+
+
+def join_tables(customers: DataFrame, orders: DataFrame, side: str | None = None) -> DataFrame:
+    """Customer records paired with order records (inner, or keeping one side's unmatched rows)."""
     o = _orders_for_join(orders)
     if side is None:
         return relational.inner_join(customers, o, "customer_id", "order_customer_id").select(

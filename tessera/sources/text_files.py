@@ -45,8 +45,14 @@ def read_delimited(spark: SparkSession, path: str, schema: T.StructType | str, s
 
 
 def read_header_csv(spark: SparkSession, path: str, schema: T.StructType | str | None = None) -> DataFrame:
-    """A comma-separated file with a header; every column is text unless a schema is given."""
-    reader = spark.read.option("header", True).option("inferSchema", False)
+    """A comma-separated file with a header; every column is text unless a schema is given.
+
+    A quoted empty cell (``""``) stays an empty string, so empty and missing
+    cells remain distinguishable; surrounding spaces are kept.
+    """
+    reader = (spark.read.option("header", True).option("inferSchema", False)
+              .option("nullValue", "\u0000").option("ignoreLeadingWhiteSpace", False)
+              .option("ignoreTrailingWhiteSpace", False))
     if schema is not None:
         reader = reader.schema(schema)
     return reader.csv(path)
