@@ -30,7 +30,7 @@ CORPUS_COLUMNS = ("doc_path", "line_no", "text", "ingested_at")
 
 def corpus(spark: SparkSession, data_dir: str) -> DataFrame:
     """The corpus lines, spread over all cores when the table arrives in few splits."""
-    return spread(read_table(spark, data_dir, "corpus_lines").select(*CORPUS_COLUMNS), "text")
+    return spread(read_table(spark, data_dir, "corpus_lines").select(*CORPUS_COLUMNS))
 
 
 def lookup_tables(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame, DataFrame]:

@@ -144,16 +144,17 @@ def stream_source_path(spark: SparkSession, path: str) -> str:
 
 
 def spread(df: DataFrame, *cols: str) -> DataFrame:
-    """Hash-partition ``df`` by ``cols`` when its scan has fewer partitions than the cluster has cores.
+    """Spread ``df`` over all cores when its scan has fewer partitions than the cluster has cores.
 
     Large inputs arrive in many file splits and pass through unchanged; a
     small table stored as one row group would otherwise be tokenised or
-    parsed by a single task.
+    parsed by a single task.  Without ``cols`` rows are dealt round-robin, so
+    a value repeated in many rows cannot pile up in one task.
     """
     target = df.sparkSession.sparkContext.defaultParallelism
     if df.rdd.getNumPartitions() >= target:
         return df
-    return df.repartition(target, *cols)
+    return df.repartition(target, *cols) if cols else df.repartition(target)
 
 
 def new_attempt(folder: str) -> str:

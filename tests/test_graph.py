@@ -63,6 +63,9 @@ def test_blocks_match_the_written_layout(spark, scratch):
         (2, 1): {"0 3 2 3", "1 2 3"},
         (2, 2): {"3 2 2"},
     }
+    for root, _, files in os.walk(path):
+        if os.path.basename(root).startswith("block_col="):
+            assert len([f for f in files if f.startswith("part-")]) == 1
     back = read_adjacency(spark, path)
     assert sorted((r.src, r.dst) for r in back.collect()) == sorted(FULL)
     assert read_adjacency_blocks(spark, path).count() == blocks.count()
