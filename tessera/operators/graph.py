@@ -121,6 +121,12 @@ class RankIteration:
     ``nodes`` are the ids that keep a rank.  Rows with a null weight are
     ignored.  A zero-weight self-link per node keeps every node in every
     round; dead-end rank is lost, never redistributed.
+
+    The edges are cached hash-partitioned by source.  A source holding more
+    than ``1 / partitions`` of all links would make its partition the
+    straggler of every round, so such hot sources (at most ``partitions`` of
+    them) have their links split into pieces by destination, and their rank
+    is copied to each piece before the join.
     """
 
     def __init__(self, edges: DataFrame, nodes: DataFrame, beta: float, topic: Sequence | None,
@@ -132,18 +138,46 @@ class RankIteration:
         self.beta = beta
         loops = self.nodes.select(F.col("node").alias("src"), F.col("node").alias("dst"), F.lit(0.0).alias("weight"))
         links = edges.where(F.col("weight").isNotNull()).select("src", "dst", F.col("weight").cast("double"))
-        self.edges = cache(links.unionByName(loops).repartition(self.parts, "src"))
+        self.hot = self._hot_sources(links)
+        if self.hot is None:
+            self.edges = cache(links.unionByName(loops).repartition(self.parts, "src"))
+        else:
+            salted = links.join(F.broadcast(self.hot), "src", "left").select(
+                "src", "dst", "weight",
+                F.coalesce(F.pmod(F.xxhash64("dst"), F.col("_pieces")), F.lit(0)).cast("int").alias("_salt"))
+            loops = loops.withColumn("_salt", F.lit(0))
+            self.edges = cache(salted.unionByName(loops).repartition(self.parts, "src", "_salt"))
         self.teleport = _teleport("node", self.n, beta, topic, uniform_teleport)
 
+    def _hot_sources(self, links: DataFrame) -> DataFrame | None:
+        """``src, _pieces`` for sources with more than their share of links, or None."""
+        degrees = links.groupBy("src").agg(F.count(F.lit(1)).alias("_deg"))
+        total = degrees.agg(F.sum("_deg")).first()[0] or 0
+        share = max(1, -(-total // self.parts))
+        hot = degrees.where(F.col("_deg") > share)
+        # At most ``parts`` sources can each hold more than 1/parts of the links.
+        hot = cut_lineage(hot.select("src", F.least(F.lit(self.parts), F.ceil(F.col("_deg") / share))
+                                     .cast("int").alias("_pieces")))
+        return hot if self.parts > 1 and not hot.isEmpty() else None
+
     def start(self) -> DataFrame:
         return self.nodes.select("node", (F.lit(1.0) / F.lit(self.n)).alias("rank"))
 
     def step(self, rank: DataFrame) -> DataFrame:
-        # The rank vector arrives hash-partitioned by node from the previous
-        # round's aggregation, matching the cached edges' partitioning by
-        # source, so the hash join reads both sides in place: no shuffle of
-        # the edges and no broadcast of a vector that grows with the graph.
-        joined = self.edges.join(rank.hint("shuffle_hash"), self.edges["src"] == rank["node"])
+        if self.hot is None:
+            # The rank vector arrives hash-partitioned by node from the previous
+            # round's aggregation, matching the cached edges' partitioning by
+            # source, so the hash join reads both sides in place: no shuffle of
+            # the edges and no broadcast of a vector that grows with the graph.
+            joined = self.edges.join(rank.hint("shuffle_hash"), self.edges["src"] == rank["node"])
+        else:
+            pieces = rank.join(F.broadcast(self.hot.withColumnRenamed("src", "node")), "node", "left")
+            copies = pieces.select(
+                "node", "rank",
+                F.explode(F.sequence(F.lit(0), F.coalesce(F.col("_pieces"), F.lit(1)) - 1)).alias("_rsalt"))
+            copies = copies.repartition(self.parts, "node", "_rsalt")
+            joined = self.edges.join(copies.hint("shuffle_hash"),
+                                     (self.edges["src"] == copies["node"]) & (self.edges["_salt"] == copies["_rsalt"]))
         summed = joined.groupBy(F.col("dst").alias("node")).agg(F.sum(F.col("weight") * F.col("rank")).alias("_s"))
         return summed.select("node", (F.lit(self.beta) * F.col("_s") + self.teleport).alias("rank"))
 

@@ -188,3 +188,19 @@ def test_reach_modes_reject_unknown(spark, small_dir):
 def test_dead_ends_count_in_links(spark):
     edges = spark.createDataFrame([(0, 1), (0, 1), (2, 2), (1, 3)], "src bigint, dst bigint")
     assert sorted(tuple(r) for r in graph.dead_ends(edges).collect()) == [(3, 1)]
+
+
+def test_hot_source_is_split_without_changing_ranks(spark):
+    # One source holds most links; its links are split into pieces by destination.
+    pairs = [(0, d) for d in range(1, 60)] + [(d, (d * 7) % 60) for d in range(1, 60)] + [(5, 0), (9, 0)]
+    edges = graph.transition_weights(spark.createDataFrame(pairs, "src bigint, dst bigint"))
+    split = graph.RankIteration(edges, graph.all_nodes(edges), 0.8, None, True, partitions=8)
+    assert split.hot is not None and split.hot.count() == 1
+    whole = graph.RankIteration(edges, graph.all_nodes(edges), 0.8, None, True, partitions=1)
+    assert whole.hot is None
+    a, b = split.start(), whole.start()
+    for _ in range(5):
+        a, b = split.step(a), whole.step(b)
+    ra, rb = _ranks(a), _ranks(b)
+    assert ra.keys() == rb.keys()
+    assert all(abs(ra[k] - rb[k]) <= 1e-15 for k in ra)
