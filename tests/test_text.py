@@ -104,3 +104,17 @@ def test_context_tagging_uses_the_previous_word(spark):
     lines = _lines(spark, ["the runs", "to runs", "runs"])
     got = {r.lemma: r.n for r in text.lemma_count_in_context(lines, tags, lexicon, stop).collect()}
     assert got == {"run-noun": 1, "run": 2}
+
+
+def test_merge_counts_adds_partial_counts(spark):
+    a = spark.createDataFrame([("x", 2), ("y", 1)], "word string, n bigint")
+    b = spark.createDataFrame([("x", 3), ("z", 1), ("x", 1)], "word string, n bigint")
+    assert sorted(tuple(r) for r in text.merge_counts(a, b).collect()) == [("x", 6), ("y", 1), ("z", 1)]
+
+
+def test_most_frequent_orders_and_limits(spark):
+    counts = spark.createDataFrame([("b", 2), ("a", 2), ("c", 5), ("d", 1)], "word string, n bigint")
+    assert [r.word for r in relational.most_frequent(counts).collect()] == ["c", "a", "b", "d"]
+    assert [r.word for r in relational.most_frequent(counts, 2).collect()] == ["c", "a"]
+    assert [r.word for r in relational.sort_by(counts, "word").collect()] == ["a", "b", "c", "d"]
+    assert relational.distinct_rows(counts.unionByName(counts)).count() == 4
