@@ -27,6 +27,7 @@ def _lookups(spark):
 
 
 def _corpus_rows(n_files=3, lines=40):
+    """Corpus rows made up for the test, with null lines and out-of-order load times."""
     rows = []
     base = datetime.datetime(2024, 6, 1)
     for f in range(n_files):

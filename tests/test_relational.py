@@ -55,6 +55,7 @@ def test_set_semantics_with_repeats(spark):
 
 
 def test_malformed_tagged_lines_are_skipped_and_counted(spark):
+    # Malformed lines made up for the test (the last one is split by a no-break space).
     rows = ["  A   007", "a 1", "C 2", "B x7", "B 3.5", "A 1 2", "B", "B -4", "A 9223372036854775808", "B +8"]
     lines = _lines(spark, rows)
     got = sorted(tuple(r) for r in parse_tagged_values(lines).collect())
@@ -82,6 +83,7 @@ def test_shop_parse_and_joins(spark):
         relational.outer_join(customers, o, "customer_id", "order_customer_id", "full")
 
 
+# A small order sheet made up for the test.
 SHEET = "id,city,qty,price\n1,Oslo,2,$3.50\n2,Oslo,10,$1.25\n2,Oslo,10,$1.25\n3,New York,9,$4.00\n"
 
 
@@ -136,6 +138,7 @@ def test_average_rounds_half_up_exactly(spark):
 
 
 def test_money_and_integer_typing(spark):
+    # Dirty cells made up for the test.
     rows = [("$12.50", " 7 ", "2024-02-30"), ("€1,299.00", "7.5", "2024-12-31"), ("12.50", "n/a", "31.12.2024"),
             ("", "+3", None), ("$1.23456", "0042", "2024-1-5")]
     df = spark.createDataFrame(rows, "price string, qty string, d string")

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from tessera.functions.text import letter_tokens, whitespace_words
 from tessera.operators import relational, text
 
+# Lines made up for the test.
 LINES = ["The cats ran; the cat runs.", "", "x 42 well-fed cats"]
 
 
