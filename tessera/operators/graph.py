@@ -151,14 +151,19 @@ class RankIteration:
 
     def _hot_sources(self, links: DataFrame) -> DataFrame | None:
         """``src, _pieces`` for sources with more than their share of links, or None."""
-        degrees = links.groupBy("src").agg(F.count(F.lit(1)).alias("_deg"))
-        total = degrees.agg(F.sum("_deg")).first()[0] or 0
-        share = max(1, -(-total // self.parts))
-        hot = degrees.where(F.col("_deg") > share)
+        if self.parts <= 1:
+            return None
+        degrees = cache(links.groupBy("src").agg(F.count(F.lit(1)).alias("_deg")))
+        total, top = degrees.agg(F.sum("_deg"), F.max("_deg")).first()
+        share = max(1, -(-(total or 0) // self.parts))
+        if (top or 0) <= share:
+            degrees.unpersist(blocking=False)
+            return None
         # At most ``parts`` sources can each hold more than 1/parts of the links.
-        hot = cut_lineage(hot.select("src", F.least(F.lit(self.parts), F.ceil(F.col("_deg") / share))
-                                     .cast("int").alias("_pieces")))
-        return hot if self.parts > 1 and not hot.isEmpty() else None
+        hot = cut_lineage(degrees.where(F.col("_deg") > share).select(
+            "src", F.least(F.lit(self.parts), F.ceil(F.col("_deg") / share)).cast("int").alias("_pieces")))
+        degrees.unpersist(blocking=False)
+        return hot
 
     def start(self) -> DataFrame:
         return self.nodes.select("node", (F.lit(1.0) / F.lit(self.n)).alias("rank"))
