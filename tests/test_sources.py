@@ -74,3 +74,25 @@ def test_selection_predicate_is_pushed_to_the_scan(spark, small_dir):
     df = read_table(spark, small_dir, "flight_routes").where(F.col("src_airport") == "WAW").select("dst_airport")
     plan = df._jdf.queryExecution().executedPlan().toString()
     assert "PushedFilters: [IsNotNull(src_airport), EqualTo(src_airport,WAW)]" in plan
+
+
+def test_tagged_files_and_header_csv(spark, scratch):
+    from tessera.plans.shop import SHOP_LAYOUTS
+    from tessera.sources.tagged import read_tagged_tables, read_tagged_values
+    from tessera.sources.text_files import read_header_csv
+
+    sets_path = os.path.join(scratch, "sets.txt")
+    with open(sets_path, "w") as fh:
+        fh.write("A 1\n\nB\t2\nC 3\nA  x\n")
+    assert sorted(tuple(r) for r in read_tagged_values(spark, sets_path).collect()) == [("A", 1), ("B", 2)]
+    shop_path = os.path.join(scratch, "shop.tsv")
+    with open(shop_path, "w") as fh:
+        fh.write("Customers\t1\tAcme \tAna\tPL\nOrders\t7\t1\t2024-01-31\nOrders\t8\n")
+    tables = read_tagged_tables(spark, shop_path, SHOP_LAYOUTS)
+    assert [tuple(r) for r in tables["Customers"].collect()] == [(1, "Acme ", "Ana", "PL")]
+    assert [r.order_id for r in tables["Orders"].collect()] == [7]
+    csv_path = os.path.join(scratch, "sheet.csv")
+    with open(csv_path, "w") as fh:
+        fh.write('id,city,qty\n1,"",\n2, Oslo ,3\n')
+    rows = [tuple(r) for r in read_header_csv(spark, csv_path).orderBy("id").collect()]
+    assert rows == [("1", "", None), ("2", " Oslo ", "3")]
