@@ -26,7 +26,7 @@ from tessera.session import cache, complete_attempt, cut_lineage, default_parall
 
 DEFAULT_ITERATIONS = 50
 DEFAULT_BETA = 0.8
-CHECKPOINT_EVERY = 10
+CHECKPOINT_EVERY = 5
 
 
 # ---------------------------------------------------------------- edges ----
