@@ -87,3 +87,25 @@ def test_point_lines_round_trip_in_file_order(spark, small_dir, scratch):
     orig = pts.orderBy("point_id").collect()
     assert [r.point_id for r in back] == [r.point_id for r in orig]
     assert [(r.x, r.y) for r in back] == [(r.x, r.y) for r in orig]
+
+
+def test_until_stable_matches_numpy_rounds(spark, small_dir):
+    df = pd.read_parquet(os.path.join(small_dir, "plane_points.parquet")).dropna().sort_values("point_id")
+    xy = df[["x", "y"]].to_numpy(float)
+    cents = {c: xy[c].copy() for c in range(3)}
+    rounds = 0
+    while rounds < 1000:
+        ids = sorted(cents)
+        d = np.stack([np.sqrt(((xy - cents[c]) ** 2).sum(axis=1)) for c in ids], axis=1)
+        assign = np.array(ids)[[max(range(len(ids)), key=lambda k: (-row[k], k)) for row in d]]
+        new = {c: xy[assign == c].mean(axis=0) for c in ids if (assign == c).any()}
+        rounds += 1
+        moved = set(new) != set(cents) or any(np.abs(new[c] - cents[c]).max() > 1e-12 for c in new)
+        cents = new
+        if not moved:
+            break
+    got = point_jobs.kmeans_until_stable(spark, small_dir).collect()
+    assert {r.rounds for r in got} == {rounds}
+    for r in got:
+        assert np.allclose([r.cx, r.cy], cents[r.cluster], rtol=1e-12, atol=1e-12)
+        assert r.size == int((assign == r.cluster).sum())
