@@ -204,3 +204,23 @@ def test_hot_source_is_split_without_changing_ranks(spark):
     ra, rb = _ranks(a), _ranks(b)
     assert ra.keys() == rb.keys()
     assert all(abs(ra[k] - rb[k]) <= 1e-15 for k in ra)
+
+
+def test_route_pagerank_matches_brute_force(spark, small_dir):
+    df = pd.read_parquet(os.path.join(small_dir, "flight_routes.parquet"))
+    e = df[["src_airport", "dst_airport"]].dropna().drop_duplicates()
+    nodes = sorted(set(e.src_airport) | set(e.dst_airport))
+    deg = e.groupby("src_airport").size()
+    w = (1.0 / e.src_airport.map(deg)).to_numpy(float)
+    expected = _numpy_pagerank(e.src_airport.tolist(), e.dst_airport.tolist(), w, nodes, 0.8)
+    got = {r.airport: r.rank for r in routes.route_pagerank(spark, small_dir).collect()}
+    _close(got, expected)
+
+
+def test_ranks_do_not_depend_on_partitions(spark, small_dir):
+    edges = graph.parse_link_weights(spark.read.parquet(os.path.join(small_dir, "link_edges.parquet")))
+    nodes = graph.all_nodes(edges)
+    one = _ranks(graph.pagerank(edges, nodes, beta=0.8, iterations=12, partitions=1))
+    many = _ranks(graph.pagerank(edges, nodes, beta=0.8, iterations=12, partitions=16))
+    assert one.keys() == many.keys()
+    assert all(abs(one[k] - many[k]) <= 1e-15 for k in one)
