@@ -113,3 +113,10 @@ def test_every_plan_module_job_takes_spark_and_a_folder():
                 params = list(inspect.signature(fn).parameters)
                 if params[:1] == ["spark"]:
                     assert params[1] in ("data_dir", "path"), name
+
+
+@pytest.mark.parametrize("cutoff", ["2000-01-01 00:00:00", "2024-07-01 00:00:00", "2100-01-01 00:00:00"])
+def test_word_count_upsert_is_independent_of_the_cutoff(spark, small_dir, scratch, cutoff):
+    merged = corpus.word_count_upsert(spark, small_dir, cutoff=cutoff, path=os.path.join(scratch, "t"))
+    whole = text_ops.word_count(corpus.corpus(spark, small_dir))
+    assert sorted(tuple(r) for r in merged.collect()) == sorted(tuple(r) for r in whole.collect())
