@@ -9,6 +9,7 @@ fresh temporary folder is used, and on a cluster the job refuses to guess.
 from __future__ import annotations
 
 import os
+import shutil
 import tempfile
 import uuid
 
@@ -63,6 +64,26 @@ def local_path(path: str) -> str:
     return path
 
 
+def ship_package(spark: SparkSession) -> None:
+    """Send this package to the executors, once per Spark context.
+
+    Python functions that run in tasks import their modules from the sent
+    archive, so the package need not be installed on the executors.
+    """
+    sc = spark.sparkContext
+    if getattr(sc, "_tessera_shipped", False):
+        return
+    package = os.path.dirname(os.path.abspath(__file__))
+    archive = shutil.make_archive(
+        os.path.join(tempfile.mkdtemp(prefix="tessera-package-"), "tessera_package"),
+        "zip",
+        root_dir=os.path.dirname(package),
+        base_dir=os.path.basename(package),
+    )
+    sc.addPyFile(archive)
+    sc._tessera_shipped = True
+
+
 def cut_lineage(df: DataFrame) -> DataFrame:
     """Materialise ``df`` with a reliable checkpoint so later rounds start from it.
 
