@@ -43,9 +43,11 @@ def _sorted_runs(docs: DataFrame, id_col: str, text_col: str, long_run: int) ->
         F.substring(text, 1, SPLITTER_CHARS).alias("head"),
         F.xxhash64(text).alias("h"),
         F.when(is_hot, F.pmod(F.xxhash64(id_col), F.lit(pieces))).otherwise(0).alias("piece"),
-    ).repartitionByRange("head", "h", "piece")
-
-    run = Window.partitionBy("head", "h", "piece", "content")
+    )
+    # A constant piece would be folded away and cost the window a second shuffle.
+    splitters = ["head", "h", "piece"] if hot else ["head", "h"]
+    dealt = dealt.repartitionByRange(*splitters)
+    run = Window.partitionBy(*splitters, "content")
     ordered = run.orderBy(F.col("id").asc_nulls_last())
     marked = (
         dealt.withColumn("id", F.col("row")[id_col])

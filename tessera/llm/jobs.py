@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessera.llm import content_dedup, quality_classifier, quality_rules, toxicity
+from tessera.llm import content_dedup, packing, quality_classifier, quality_rules, toxicity
+from tessera.llm.tokens import vocabulary_path
 from tessera.session import read_table
 
 
@@ -41,3 +42,9 @@ def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measures of every document and whether it is good enough to keep."""
     return quality_rules.judge(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "labels"))
+
+
+def packed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document as pieces of sequences of at most 1024 tokens."""
+    documents = read_table(spark, data_dir, "documents")
+    return packing.pack(documents, vocabulary_path("byte_bpe_50k.tiktoken"), with_ids=False).drop("ids")
