@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessera.llm import content_dedup, packing, quality_classifier, quality_rules, toxicity
+from tessera.llm import content_dedup, ngram_join, packing, quality_classifier, quality_rules, toxicity
 from tessera.llm.tokens import vocabulary_path
 from tessera.session import read_table
 
@@ -48,3 +48,8 @@ def packed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document as pieces of sequences of at most 1024 tokens."""
     documents = read_table(spark, data_dir, "documents")
     return packing.pack(documents, vocabulary_path("byte_bpe_50k.tiktoken"), with_ids=False).drop("ids")
+
+
+def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every document, the group of documents that share most of its five-word shingles."""
+    return ngram_join.near_duplicates(read_table(spark, data_dir, "documents"))
