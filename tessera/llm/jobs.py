@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessera.llm import content_dedup, ngram_join, packing, quality_classifier, quality_rules, toxicity
+from tessera.llm import content_dedup, ngram_join, packing, personal_data, quality_classifier, quality_rules, toxicity
 from tessera.llm.tokens import vocabulary_path
 from tessera.session import read_table
 
@@ -53,3 +53,10 @@ def packed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every document, the group of documents that share most of its five-word shingles."""
     return ngram_join.near_duplicates(read_table(spark, data_dir, "documents"))
+
+
+def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Personal data in every document: counts and a digest of the fixed forms, and all spans."""
+    found = personal_data.find_personal_data(read_table(spark, data_dir, "documents"))
+    counts = [F.regexp_count("base", F.lit(f"{kind}:")).cast("long").alias(f"n_{kind}") for kind in personal_data.KINDS]
+    return found.select("doc_id", *counts, F.sha2("base", 256).alias("base_sha256"), "spans")

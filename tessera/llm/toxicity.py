@@ -3,10 +3,14 @@
 from __future__ import annotations
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.pandas.functions import arrow_udf
 
 from tessera.llm.features import char_ngrams
-from tessera.llm.linear_model import LinearModel, Sample, fit_logistic, labelled_sample, score_texts
+from tessera.llm.linear_model import LinearModel, Sample, fit_logistic, labelled_sample, score_texts, sigmoid
+from tessera.session import ship_package
 
 BITS = 20
 ORDERS = (3, 4, 5)
@@ -41,3 +45,15 @@ def toxicity(docs: DataFrame, labels: DataFrame, rows_per_class: int = 2000) ->
     through, one row each; other columns are ignored.
     """
     return score_texts(docs, char_ngrams(ORDERS, BITS), fit(docs, labels, rows_per_class))
+
+
+def drop_toxic(docs: DataFrame, model: LinearModel) -> DataFrame:
+    """The rows, with all their columns, whose text scores below ``TOXIC_FROM``."""
+    ship_package(docs.sparkSession)
+    featurise = char_ngrams(ORDERS, BITS)
+
+    @arrow_udf("double")
+    def score(texts: pa.Array) -> pa.Array:
+        return pa.array([sigmoid(model.margin(featurise(t or ""))) for t in texts.to_pylist()], pa.float64())
+
+    return docs.filter(score(F.col("text").cast("string")) < TOXIC_FROM)
