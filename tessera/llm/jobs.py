@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessera.llm import content_dedup, ngram_join, packing, personal_data, quality_classifier, quality_rules, toxicity
+from tessera.llm import content_dedup, licences, ngram_join, packing, personal_data, pieces, quality_classifier, quality_rules, toxicity
 from tessera.llm.tokens import vocabulary_path
 from tessera.session import read_table
 
@@ -60,3 +60,14 @@ def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
     found = personal_data.find_personal_data(read_table(spark, data_dir, "documents"))
     counts = [F.regexp_count("base", F.lit(f"{kind}:")).cast("long").alias(f"n_{kind}") for kind in personal_data.KINDS]
     return found.select("doc_id", *counts, F.sha2("base", 256).alias("base_sha256"), "spans")
+
+
+def encoded_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Piece ids of every document, and whether they decode to its text."""
+    return pieces.encode(read_table(spark, data_dir, "documents"), vocabulary_path("piece_bpe_32k.model"))
+
+
+def licence_notices(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Licence notices in every document, line by line."""
+    documents = read_table(spark, data_dir, "documents")
+    return licences.find_licences(documents, licences.fit(documents))

@@ -7,32 +7,34 @@ from collections.abc import Callable, Iterator
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructField, StructType, _parse_datatype_string
 
 from tessera.session import ship_package
 
 
 def map_texts(
-    docs: DataFrame, id_col: str, text_col: str, make: Callable[[], Callable[[str], tuple]], fields: str
+    docs: DataFrame, id_col: str, text_col: str, make: Callable[[], Callable], fields: str, batched: bool = False
 ) -> DataFrame:
     """One row per document: ``doc_id`` and the values that a function gives for its text.
 
     ``make`` runs once per task and returns that function; ``fields`` is the
-    DDL of its values.  A null text is read as empty.  The id keeps its type,
+    DDL of its values.  A ``batched`` function takes and returns lists.  A null text is read as empty.  The id keeps its type,
     and null or repeated ids pass through.
     """
     values = _parse_datatype_string(fields)
     schema = StructType([StructField("doc_id", docs.schema[id_col].dataType), *values.fields])
     names = values.names
+    types = [to_arrow_type(field.dataType) for field in values.fields]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         function = make()
         for batch in batches:
-            found = [function(text or "") for text in batch.column(1).to_pylist()]
+            texts = [text or "" for text in batch.column(1).to_pylist()]
+            found = function(texts) if batched else [function(text) for text in texts]
             columns = zip(*found, strict=True) if found else [[] for _ in names]
-            yield pa.RecordBatch.from_arrays(
-                [batch.column(0), *[pa.array(list(c)) for c in columns]], names=["doc_id", *names]
-            )
+            arrays = [pa.array(list(c), t) for c, t in zip(columns, types, strict=True)]
+            yield pa.RecordBatch.from_arrays([batch.column(0), *arrays], names=["doc_id", *names])
 
     ship_package(docs.sparkSession)
     return docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).cast("string")).mapInArrow(run, schema)
