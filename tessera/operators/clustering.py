@@ -33,6 +33,10 @@ class KMeansResult:
     previous: Centroids
     rounds: int
 
+    def settled(self, tolerance: float) -> bool:
+        """Whether the last round moved no centroid by more than ``tolerance``."""
+        return not _moved(self.previous, self.centroids, tolerance)
+
 
 def valid_points(points: DataFrame, dims: Sequence[str] = ("x", "y"), id_col: str = "point_id") -> DataFrame:
     """Points whose coordinates are all present."""

@@ -22,7 +22,16 @@ from pyspark.sql import functions as F
 
 from tessera.functions.parse import parse_fraction
 from tessera.operators.linalg import stripe_of
-from tessera.session import cache, complete_attempt, cut_lineage, default_parallelism, new_attempt, write_and_read
+from tessera.session import (
+    cache,
+    claim_folder,
+    complete_attempt,
+    cut_lineage,
+    default_parallelism,
+    fingerprint,
+    new_attempt,
+    write_and_read,
+)
 
 DEFAULT_ITERATIONS = 50
 DEFAULT_BETA = 0.8
@@ -225,13 +234,15 @@ def pagerank_trace(edges: DataFrame, path: str, nodes: DataFrame | None = None,
     and the next round reads it back, so each written round is also the
     lineage cut.  With ``resume``, a run that finds rounds already complete
     continues after the last one instead of starting again; nothing written
-    before is deleted.
+    before is deleted.  A folder belongs to one graph, beta, topic and
+    teleport; a run with others is refused.
     """
     spark = edges.sparkSession
     if nodes is None:
         nodes = all_nodes(edges)
     topic = list(topic) if topic is not None else None
     uniform = (beta < 1.0 and topic is None) if uniform_teleport is None else uniform_teleport
+    claim_folder(spark, path, f"{fingerprint(edges)} {fingerprint(nodes)} {beta} {topic} {uniform}")
     it = RankIteration(edges, nodes, beta, topic, uniform, partitions)
 
     def round_dir(t: int) -> str:
@@ -269,7 +280,8 @@ def pagerank_until_converged(edges: DataFrame, nodes: DataFrame | None = None, b
     """``(node, rank), rounds``: rounds until no rank moves by more than ``tolerance`` (relative).
 
     The change is measured between checkpoints ``check_every`` rounds apart,
-    which bounds the change of a single round from above.
+    which bounds the change of a single round from above.  Ranks that have
+    not settled after ``max_iterations`` rounds raise an error.
     """
     if nodes is None:
         nodes = all_nodes(edges)
@@ -289,9 +301,10 @@ def pagerank_until_converged(edges: DataFrame, nodes: DataFrame | None = None, b
         ).first()[0]
         previous = rank
         if change is None or change <= tolerance:
-            break
+            it.release()
+            return previous, rounds
     it.release()
-    return previous, rounds
+    raise RuntimeError(f"ranks still change by more than {tolerance} after {rounds} rounds")
 
 
 # --------------------------------------------------------- reachability ----

@@ -114,6 +114,15 @@ def outer_join(left: DataFrame, right: DataFrame, left_on: str, right_on: str, s
     return matched.unionByName(rest)
 
 
+def _exact_average(value: Column, scale: int) -> Column:
+    """The average of numbers with ``scale`` decimals, rounded once, half up, to two places."""
+    total = F.sum((value * F.lit(10**scale)).cast("decimal(38,0)"))
+    parts = (F.count(value) * F.lit(2 * 10**scale)).cast("decimal(38,0)")
+    doubled = (F.abs(total) * 200 + parts / 2).cast("decimal(38,0)")
+    hundredths = ((doubled - doubled % parts) / parts).cast("decimal(38,0)")
+    return F.when(F.count(value) > 0, (F.signum(total).cast("int") * hundredths / 100).cast("decimal(38,2)"))
+
+
 def group_aggregate(df: DataFrame, keys: Sequence[str] | str, value: str, func: str,
                     alias: str = "result") -> DataFrame:
     """Group ``df`` by ``keys`` and apply one of count, min, max, avg, sum to ``value``.
@@ -137,11 +146,11 @@ def group_aggregate(df: DataFrame, keys: Sequence[str] | str, value: str, func:
     elif func == "max":
         agg = F.max(v)
     elif func == "sum":
-        agg = F.round(F.sum(v), 2).cast("decimal(38,2)") if exact else F.round(F.sum(v), 2)
+        whole = v.cast("decimal(38,0)") if isinstance(vtype, T.IntegralType) else v
+        agg = F.round(F.sum(whole), 2).cast("decimal(38,2)") if exact else F.round(F.sum(v), 2)
     else:
         if exact:
-            total = F.sum(v.cast("decimal(38,4)") if isinstance(vtype, T.IntegralType) else v)
-            agg = F.round(total / F.count(v), 2).cast("decimal(38,2)")
+            agg = _exact_average(v, vtype.scale if isinstance(vtype, T.DecimalType) else 0)
         else:
             agg = F.round(F.sum(v) / F.count(v), 2)
     return df.groupBy(*keys).agg(agg.alias(alias))

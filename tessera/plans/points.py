@@ -93,6 +93,8 @@ def kmeans_until_stable(spark: SparkSession, data_dir: str, k: int = K) -> DataF
 def kmeans_any_start(spark: SparkSession, data_dir: str, k: int = K) -> DataFrame:
     """A settled 3-means solution: every point with its cluster and centroid."""
     result = _stable(spark, data_dir, k)
+    if not result.settled(STABLE_TOLERANCE):
+        raise RuntimeError(f"the centroids still move after {result.rounds} rounds")
     report = clustering.cluster_report(_points(spark, data_dir), result)
     return report.select("point_id", "cluster", "cx", "cy")
 

@@ -11,10 +11,12 @@ from __future__ import annotations
 import os
 import shutil
 import tempfile
+import time
 import uuid
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 
 def checkpoint_root(spark: SparkSession) -> str:
@@ -183,14 +185,31 @@ def new_attempt(folder: str) -> str:
 
     Results that may be rewritten after a failure (a streaming batch run
     again, a resumed iteration) go to a new attempt folder each time, so no
-    earlier output is ever deleted; readers take a complete attempt.
+    earlier output is ever deleted; names sort by time, and readers take the
+    latest complete attempt.
     """
-    return f"{folder.rstrip('/')}/attempt={uuid.uuid4().hex[:12]}"
+    return f"{folder.rstrip('/')}/attempt={time.time_ns():020d}-{uuid.uuid4().hex[:12]}"
 
 
 def complete_attempt(spark: SparkSession, folder: str) -> str | None:
-    """The first complete attempt folder (one holding ``_SUCCESS``) of ``folder``, if any."""
-    for name in sorted(list_subdirs(spark, folder)):
+    """The latest complete attempt folder (one holding ``_SUCCESS``) of ``folder``, if any."""
+    for name in sorted(list_subdirs(spark, folder), reverse=True):
         if name.startswith("attempt=") and path_exists(spark, f"{folder}/{name}/_SUCCESS"):
             return f"{folder.rstrip('/')}/{name}"
     return None
+
+
+def fingerprint(df: DataFrame) -> str:
+    """A short text that equal tables share, whatever the order of their rows."""
+    rows, total = df.agg(F.count(F.lit(1)), F.sum(F.xxhash64(*df.columns).cast("decimal(38,0)"))).first()
+    return f"{rows}:{total}"
+
+
+def claim_folder(spark: SparkSession, folder: str, settings: str) -> None:
+    """Note the settings that a resumable folder belongs to; raise if it belongs to others."""
+    noted = complete_attempt(spark, f"{folder.rstrip('/')}/settings")
+    if noted is None:
+        one = spark.range(1).select(F.lit(settings).alias("settings"))
+        one.write.parquet(new_attempt(f"{folder.rstrip('/')}/settings"))
+    elif spark.read.parquet(noted).first()[0] != settings:
+        raise ValueError(f"{folder} holds the rounds of a run with other settings or input; use another folder")

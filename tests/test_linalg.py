@@ -9,11 +9,16 @@ import numpy as np
 from tessera.operators import linalg
 from tessera.sources.matrix import read_stripe, read_striped, write_striped
 
-M_CELLS = [(0, 1, 3.2), (1, 1, 2.5), (1, 5, 10.5), (1, 6, 3.0), (2, 1, -1.0), (2, 4, 16.0), (3, 2, 1.0), (3, 3, 7.0),
-           (3, 8, 8.0)]
-X = [2, -3, 0, 9, 1, 2, 2, 0, 1]
-A = [[1, 2, -3], [6, 8, 0], [0, 0, 3], [4, 0, 0]]
-B = [[9, 0, 4], [3, 2, 0], [0, 1, 2]]
+_RANDOM = np.random.default_rng(11)
+X = _RANDOM.integers(-4, 5, 10)
+
+
+def _sparse(rows: int, columns: int) -> np.ndarray:
+    """Small whole numbers, about half of them 0."""
+    return _RANDOM.integers(1, 9, (rows, columns)) * (_RANDOM.random((rows, columns)) < 0.5)
+
+
+M, A, B = _sparse(5, 10), _sparse(5, 4), _sparse(4, 6)
 
 
 def _cells(spark, cells):
@@ -30,8 +35,8 @@ def _vector(spark, values, skip_zeros=False):
 
 
 def test_matvec_in_memory_and_striped_agree(spark, scratch):
-    m = _cells(spark, M_CELLS)
-    expected = {0: -9.6, 1: 19.5, 2: 19.0, 3: 71.0}
+    m = _dense(spark, M)
+    expected = {i: float(v) for i, v in enumerate(M @ X) if M[i].any()}
     got = {r.i: r.v for r in linalg.matvec(m, _vector(spark, X, skip_zeros=True)).collect()}
     assert got.keys() == expected.keys() and all(abs(got[k] - expected[k]) < 1e-12 for k in got)
     for width in (1, 3, 4):
@@ -52,13 +57,17 @@ def test_read_single_stripe_prunes_other_folders(spark, scratch):
 
 def test_matmul_two_pass_keeps_and_one_pass_drops(spark):
     a, b = _dense(spark, A), _dense(spark, B)
-    prod = np.array(A) @ np.array(B)
+    prod = A @ B
     got = {(r.i, r.j): r.v for r in linalg.matmul(a, b).collect()}
-    assert len(got) == 10
-    for (i, j), v in got.items():
-        assert v == prod[i, j]
-    assert len(linalg.matmul(a, b, drop_zeros=True, bound=4).collect()) == 10
-    assert len(linalg.matmul(a, b, drop_zeros=True, bound=3).collect()) == 8
+    assert got == {(i, j): float(prod[i, j]) for i, j in np.argwhere(prod)}
+    for bound in (3, 6):
+        kept = {(r.i, r.j) for r in linalg.matmul(a, b, drop_zeros=True, bound=bound).collect()}
+        assert kept == {(i, j) for i, j in got if i < bound and j < bound}
+
+
+def test_stripes_of_indices_beyond_doubles(spark):
+    row = spark.createDataFrame([(9007199254740995,)], "i bigint").select(linalg.stripe_of("i", 3)).first()
+    assert row[0] == 9007199254740995 // 3
 
 
 def test_cancelling_products(spark):

@@ -12,21 +12,12 @@ from tessera.plans.shop import shop_tables
 from tessera.sources.tagged import count_skipped_tagged_values, parse_tagged_values, values_of
 from tessera.sources.text_files import read_header_csv
 
-SMALL_SETS = ["A\t1", "A\t2", "A\t3", "A\t4", "", "B\t2", "B\t3", "B\t5", "B\t6"]
-# Customers and orders interleaved in one file; names are invented for the test.
-SHOP = [
-    "Orders\t10308\t2\t1996-09-18",
-    "Orders\t10309\t3\t1996-09-19",
-    "Orders\t10310\t77\t1996-09-20",
-    "Orders\t10311\t1\t1996-02-30",
-    "Customers\t1\tAlfa Foods \tMaria\tGermany",
-    "Customers\t2\tBeta Trading\tAna Núñez\tMexico",
-    "Customers\t3\tGamma\t\tMexico",
-    "Customers\t4\tDelta\tThomas\tUK",
-    "Customers\t 5 \tEpsilon",
-    "Supplier\t9\tx\ty\tz",
-    "orders\t10312\t1\t1996-09-21",
-]
+THREES, FIVES = set(range(0, 40, 3)), set(range(0, 40, 5))
+# Workshops and the jobs they ordered, made up for the test: workshop n ordered n jobs.
+WORKSHOPS = {n: f"Customers\t{n}\tWorkshop {n} \tclerk {n}\tNorway" for n in range(4)}
+JOBS = [f"Orders\t{100 * n + i}\t{n}\t2031-0{n + 1}-1{i}" for n in range(4) for i in range(n)]
+STRAY = ["Orders\t990\t42\t2031-07-01", "Orders\t991\t3\t2031-04-31"]  # no such workshop; no such day
+BROKEN = ["Customers\t 8 \tonly a name", "Painters\t1\ta\tb\tc", "orders\t992\t1\t2031-01-01", ""]
 
 
 def _lines(spark, rows):
@@ -38,12 +29,13 @@ def _set(df):
 
 
 def test_tagged_set_algebra(spark):
-    tagged = parse_tagged_values(_lines(spark, SMALL_SETS))
+    lines = [f"A\t{v}" for v in THREES] + [f"B\t{v}" for v in FIVES]
+    tagged = parse_tagged_values(_lines(spark, lines))
     a, b = values_of(tagged, "A"), values_of(tagged, "B")
-    assert _set(relational.union_distinct(a, b)) == [1, 2, 3, 4, 5, 6]
-    assert _set(relational.intersection(a, b)) == [2, 3]
-    assert _set(relational.difference(a, b)) == [1, 4]
-    assert len(relational.union_all(a, b).collect()) == 8
+    assert _set(relational.union_distinct(a, b)) == sorted(THREES | FIVES)
+    assert _set(relational.intersection(a, b)) == sorted(THREES & FIVES)
+    assert _set(relational.difference(a, b)) == sorted(THREES - FIVES)
+    assert _set(relational.union_all(a, b)) == sorted([*THREES, *FIVES])
 
 
 def test_set_semantics_with_repeats(spark):
@@ -65,20 +57,17 @@ def test_malformed_tagged_lines_are_skipped_and_counted(spark):
 
 
 def test_shop_parse_and_joins(spark):
-    customers, orders = shop_tables(_lines(spark, SHOP))
-    assert customers.count() == 4
-    assert orders.count() == 4
-    assert {r.company for r in customers.collect()} >= {"Alfa Foods "}
-    assert [r.order_date for r in orders.where("order_id = 10311").collect()] == [None]
+    customers, orders = shop_tables(_lines(spark, [*JOBS, *STRAY, *BROKEN, *WORKSHOPS.values()]))
+    assert _set(customers.select("company")) == [f"Workshop {n} " for n in range(4)]
+    assert orders.count() == len(JOBS) + len(STRAY)
+    assert [r.order_date for r in orders.where("order_id = 991").collect()] == [None]
     o = orders.withColumnRenamed("customer_id", "order_customer_id")
     inner = relational.inner_join(customers, o, "customer_id", "order_customer_id")
-    assert inner.count() == 3
+    assert inner.count() == len(JOBS) + 1
     left = relational.outer_join(customers, o, "customer_id", "order_customer_id", "LEFT")
-    assert left.count() == 4
-    assert left.where("order_id IS NULL").select("customer_id").collect()[0][0] == 4
+    assert [r.customer_id for r in left.where("order_id IS NULL").collect()] == [0]
     right = relational.outer_join(customers, o, "customer_id", "order_customer_id", "right")
-    assert right.count() == 4
-    assert right.where("customer_id IS NULL").select("order_id").collect()[0][0] == 10310
+    assert [r.order_id for r in right.where("customer_id IS NULL").collect()] == [990]
     with pytest.raises(ValueError):
         relational.outer_join(customers, o, "customer_id", "order_customer_id", "full")
 
@@ -148,3 +137,22 @@ def test_money_and_integer_typing(spark):
     assert [str(r.d) if r.d else None for r in typed] == [None, "2024-12-31", None, None, None]
     flagged = df.select(cleaning.failed_columns({"price": "money", "qty": "int", "d": "date"}).alias("f")).collect()
     assert [r.f for r in flagged] == [["d"], ["price", "qty"], ["qty", "d"], ["price"], ["price", "d"]]
+
+
+def test_integer_aggregates_are_exact(spark):
+    many = spark.range(20001).selectExpr("'many' AS g", "IF(id < 100, 1L, 0L) AS v")
+    large = spark.createDataFrame([("large", 9 * 10**18), ("large", 9 * 10**18), ("minus", -1), ("minus", 0), ("none", None)], "g string, v long")
+    rows = many.unionByName(large)
+    average = {r.g: r.result for r in relational.group_aggregate(rows, "g", "v", "avg").collect()}
+    total = {r.g: r.result for r in relational.group_aggregate(rows, "g", "v", "sum").collect()}
+    d = decimal.Decimal
+    assert average == {"many": d("0.00"), "large": d(9 * 10**18), "minus": d("-0.50"), "none": None}
+    assert total == {"many": d(100), "large": d(18 * 10**18), "minus": d(-1), "none": None}
+
+
+def test_cells_ending_in_a_line_break_are_not_numbers(spark):
+    from tessera.functions.parse import parse_long, parse_money
+
+    cells = spark.createDataFrame([("5\n", "$12.50\r"), ("5", "$12.50")], "n string, m string")
+    assert [r[0] for r in cells.select(parse_long("n")).collect()] == [None, 5]
+    assert [r[0] for r in cells.select(parse_money("m")).collect()] == [None, decimal.Decimal("12.5000")]
