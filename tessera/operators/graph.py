@@ -36,6 +36,8 @@ from tessera.session import (
 DEFAULT_ITERATIONS = 50
 DEFAULT_BETA = 0.8
 CHECKPOINT_EVERY = 5
+# Frontiers of a search that are kept apart before they are merged into one table.
+MERGE_FRONTIERS = 8
 
 
 # ---------------------------------------------------------------- edges ----
@@ -322,7 +324,7 @@ def reach(edges: DataFrame, seeds: DataFrame, max_depth: int | None = None, by:
     starts from materialised frontiers and the lineage never grows.
     """
     keys = [by] if by else []
-    links = cache(edges.select("src", "dst").distinct())
+    links = cache(edges.select("src", "dst").distinct().repartition(default_parallelism(edges.sparkSession), "src"))
     start = cut_lineage(seeds.select(*keys, "node").distinct())
     reached = [start]
     found: list[DataFrame] = []
@@ -340,6 +342,8 @@ def reach(edges: DataFrame, seeds: DataFrame, max_depth: int | None = None, by:
         found.append(fresh)
         frontier = fresh.select(*keys, "node")
         reached.append(frontier)
+        if len(reached) > MERGE_FRONTIERS:
+            reached = [cut_lineage(visited.unionByName(frontier))]
     links.unpersist(blocking=False)
     if not found:
         return start.where(F.lit(False)).select(*keys, "node", F.lit(0).alias("depth"))

@@ -88,10 +88,10 @@ def inner_join(left: DataFrame, right: DataFrame, left_on: str, right_on: str) -
 def outer_join(left: DataFrame, right: DataFrame, left_on: str, right_on: str, side: str) -> DataFrame:
     """``inner_join`` plus the unmatched rows of the ``side`` ('left' or 'right') input.
 
-    The result is built as the inner join plus an anti-join against the
-    distinct keys of the other side.  Both pieces tolerate a hot key: the
-    inner join lets adaptive execution split the skewed side whichever it is,
-    and the anti-join sees each key of the other side once.  Unmatched rows
+    Adaptive execution can split a hot key of the kept side, so the right join
+    is a plain one.  Hot keys are expected on the right, as in orders of
+    customers; the left join is therefore the inner join, which can be split on
+    either side, plus an anti-join with the distinct right keys.  Unmatched rows
     carry nulls in the other side's columns.
     """
     s = side.strip().lower() if isinstance(side, str) else side
@@ -100,21 +100,16 @@ def outer_join(left: DataFrame, right: DataFrame, left_on: str, right_on: str, s
     columns = left.columns + right.columns
     if len(set(columns)) != len(columns):
         raise ValueError("outer_join needs distinct column names on the two sides")
+    if s == "right":
+        return left.join(right, left[left_on] == right[right_on], "right").select(*columns)
     matched = inner_join(left, right, left_on, right_on).select(*columns)
-    if s == "left":
-        keys = right.select(F.col(right_on).alias("_k")).where(F.col("_k").isNotNull()).distinct()
-        lonely = left.join(keys, left[left_on] == keys["_k"], "left_anti")
-        pad = [F.lit(None).cast(f.dataType).alias(f.name) for f in right.schema.fields]
-        rest = lonely.select(*[F.col(c) for c in left.columns], *pad)
-    else:
-        keys = left.select(F.col(left_on).alias("_k")).where(F.col("_k").isNotNull()).distinct()
-        lonely = right.join(keys, right[right_on] == keys["_k"], "left_anti")
-        pad = [F.lit(None).cast(f.dataType).alias(f.name) for f in left.schema.fields]
-        rest = lonely.select(*pad, *[F.col(c) for c in right.columns])
-    return matched.unionByName(rest)
+    keys = right.select(F.col(right_on).alias("_k")).where(F.col("_k").isNotNull()).distinct()
+    lonely = left.join(keys, left[left_on] == keys["_k"], "left_anti")
+    pad = [F.lit(None).cast(f.dataType).alias(f.name) for f in right.schema.fields]
+    return matched.unionByName(lonely.select(*[F.col(c) for c in left.columns], *pad))
 
 
-def _exact_average(value: Column, scale: int) -> Column:
+def exact_average(value: Column, scale: int) -> Column:
     """The average of numbers with ``scale`` decimals, rounded once, half up, to two places."""
     total = F.sum((value * F.lit(10**scale)).cast("decimal(38,0)"))
     parts = (F.count(value) * F.lit(2 * 10**scale)).cast("decimal(38,0)")
@@ -150,7 +145,7 @@ def group_aggregate(df: DataFrame, keys: Sequence[str] | str, value: str, func:
         agg = F.round(F.sum(whole), 2).cast("decimal(38,2)") if exact else F.round(F.sum(v), 2)
     else:
         if exact:
-            agg = _exact_average(v, vtype.scale if isinstance(vtype, T.DecimalType) else 0)
+            agg = exact_average(v, vtype.scale if isinstance(vtype, T.DecimalType) else 0)
         else:
             agg = F.round(F.sum(v) / F.count(v), 2)
     return df.groupBy(*keys).agg(agg.alias(alias))

@@ -36,14 +36,14 @@ def word_count(lines: DataFrame, text_col: str = "text", lower: bool = False) ->
     )
 
 
-def merge_counts(*frames: DataFrame, key: str = "word", value: str = "n") -> DataFrame:
-    """Add up partial counts given as several ``key, value`` frames."""
+def merge_counts(*frames: DataFrame, key: str = "word", value: str = "n", total: str = "bigint") -> DataFrame:
+    """Add up partial counts given as several ``key, value`` frames; sums have the type ``total``."""
     if not frames:
         raise ValueError("merge_counts needs at least one frame")
     merged = frames[0].select(key, value)
     for f in frames[1:]:
         merged = merged.unionByName(f.select(key, value))
-    return merged.groupBy(key).agg(F.sum(value).cast("bigint").alias(value))
+    return merged.groupBy(key).agg(F.sum(F.col(value).cast(total)).cast(total).alias(value))
 
 
 def token_table(

@@ -9,9 +9,10 @@ Every row counts, re-ingested copies included, unless a job says otherwise.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tessera.functions.parse import parse_long
 from tessera.functions.text import (
     BLANK_PATTERN_RE2,
     WORD_PATTERN_RE2,
@@ -21,7 +22,7 @@ from tessera.functions.text import (
     word_count_of,
 )
 from tessera.operators import pipe, relational, sketch, text
-from tessera.session import new_work_dir, read_table, spread
+from tessera.session import new_work_dir, read_table, spread, write_and_read
 from tessera.sources.text_files import write_delimited
 from tessera.streaming.upsert import UpsertTable
 
@@ -42,13 +43,13 @@ def lookup_tables(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFr
     )
 
 
-def read_count_lines(spark: SparkSession, path: str, key: str) -> DataFrame:
+def read_count_lines(spark: SparkSession, path: str, key: str, count_type: str = "bigint") -> DataFrame:
     """Parse ``key<TAB>count`` lines written by ``write_delimited`` back into columns."""
     lines = spark.read.text(path)
-    pattern = r"^(.*)\t([0-9]+)$"
+    pattern = r"^(.*)\t(-?[0-9]+)$"
     return lines.select(
         F.regexp_extract("value", pattern, 1).alias(key),
-        F.regexp_extract("value", pattern, 2).cast("bigint").alias("n"),
+        F.regexp_extract("value", pattern, 2).cast(count_type).alias("n"),
     )
 
 
@@ -153,12 +154,18 @@ def distinct_corpus_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def corpus_line_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per file: lines, blank lines, tokens, characters, line range and last load, copies once."""
-    lines = corpus(spark, data_dir).dropDuplicates(["doc_path", "line_no"])
-    return lines.groupBy("doc_path").agg(
+    measured = corpus(spark, data_dir).select(
+        "doc_path", "line_no", "ingested_at",
+        is_blank("text").alias("blank"),
+        word_count_of("text").alias("tokens"),
+        F.coalesce(F.length("text"), F.lit(0)).alias("chars"),
+    )
+    # Measuring first keeps the texts out of the shuffle that drops the copies.
+    return measured.dropDuplicates(["doc_path", "line_no"]).groupBy("doc_path").agg(
         F.count(F.lit(1)).alias("lines"),
-        F.count(F.when(is_blank("text"), 1)).alias("blank_lines"),
-        F.sum(word_count_of("text")).cast("bigint").alias("tokens"),
-        F.sum(F.coalesce(F.length("text"), F.lit(0))).cast("bigint").alias("chars"),
+        F.count(F.when(F.col("blank"), 1)).alias("blank_lines"),
+        F.sum("tokens").cast("bigint").alias("tokens"),
+        F.sum("chars").cast("bigint").alias("chars"),
         F.min("line_no").alias("first_line"),
         F.max("line_no").alias("last_line"),
         F.max("ingested_at").alias("last_ingested"),
@@ -202,6 +209,47 @@ def word_count_upsert(spark: SparkSession, data_dir: str, cutoff: str = "2024-07
     return table.merge(text.word_count(lines.where(~at)), 1)
 
 
+def merge_word_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Merge partial counts of several runs into one total per word, written as ``word<TAB>count`` lines.
+
+    Lines without exactly two fields or with a count that is no 64-bit integer are skipped.
+    """
+    fields = whitespace_words("line")
+    parts = read_table(spark, data_dir, "count_lines").where(F.size(fields) == 2).select(
+        F.get(fields, 0).alias("word"), parse_long(F.get(fields, 1)).alias("n"))
+    out = new_work_dir(spark, "merged_counts")
+    write_delimited(text.merge_counts(parts.where(F.col("n").isNotNull()), total="decimal(38,0)"), out)
+    return read_count_lines(spark, out, "word", "decimal(38,0)")
+
+
+def next_word_shares(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each letter token the tokens that follow it on its line, with counts and shares."""
+    tokens = corpus(spark, data_dir).select(letter_tokens("text").alias("t")).where(F.size("t") > 1)
+    following = F.arrays_zip(F.slice("t", F.lit(1), F.size("t") - 1).alias("word"),
+                             F.slice("t", F.lit(2), F.size("t") - 1).alias("next_word"))
+    pairs = tokens.select(F.inline(following).alias("word", "next_word"))
+    counts = pairs.groupBy("word", "next_word").agg(F.count(F.lit(1)).alias("n"))
+    # After counting, a word has at most one row per word of the vocabulary.
+    return counts.withColumn("share", F.col("n") / F.sum("n").over(Window.partitionBy("word")))
+
+
+def lemma_tfidf(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Weight of each lemma in each file: its share of the file times ln(files / files with it)."""
+    counts = write_and_read(lemma_count_per_file(spark, data_dir), new_work_dir(spark, "lemma_counts"))
+    n_files = read_table(spark, data_dir, "corpus_lines").select("doc_path").distinct().count()
+    idf = counts.groupBy("lemma").agg(F.log(F.lit(float(n_files)) / F.count(F.lit(1))).alias("idf"))
+    shares = counts.withColumn("tf", F.col("n") / F.sum("n").over(Window.partitionBy("doc_path")))
+    return shares.join(idf, "lemma").select("doc_path", "lemma", "tf", "idf", (F.col("tf") * F.col("idf")).alias("weight"))
+
+
+def lemma_index(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the inverted index (the lines of each file on which a lemma occurs) and return it."""
+    tags, lexicon, stop = lookup_tables(spark, data_dir)
+    found = text.lemma_count(corpus(spark, data_dir), tags, lexicon, stop, by=["doc_path", "line_no"])
+    index = found.groupBy("lemma", "doc_path").agg(F.sort_array(F.collect_list("line_no")).alias("lines"))
+    return write_and_read(index, new_work_dir(spark, "lemma_index"))
+
+
 # SQL (DuckDB) stating the results over the corpus and lookup tables.
 _WORDS_SQL = f"""
 WITH words AS (
@@ -281,3 +329,25 @@ SELECT doc_path, count(*) AS lines,
   min(line_no) AS first_line, max(line_no) AS last_line, max(ingested_at) AS last_ingested
 FROM d GROUP BY doc_path"""
 WORD_COUNT_UPSERT_SQL = FILE_WORD_COUNT_SQL
+MERGE_WORD_COUNTS_SQL = f"""
+WITH lines AS (SELECT regexp_extract_all(line, '{WORD_PATTERN_RE2}') AS f FROM count_lines),
+parts AS (
+  SELECT f[1] AS word, CASE WHEN regexp_full_match(f[2], '[+-]?[0-9]+') THEN TRY_CAST(f[2] AS BIGINT) END AS n
+  FROM lines WHERE len(f) = 2
+)
+SELECT word, sum(n)::DECIMAL(38,0) AS n FROM parts WHERE n IS NOT NULL GROUP BY word"""
+NEXT_WORD_SHARES_SQL = """
+WITH t AS (SELECT regexp_extract_all(lower(text), '[a-z]+') AS toks FROM corpus_lines),
+places AS (SELECT toks, unnest(range(1, len(toks))) AS i FROM t),
+counts AS (SELECT toks[i] AS word, toks[i + 1] AS next_word, count(*) AS n FROM places GROUP BY ALL)
+SELECT word, next_word, n, n / sum(n) OVER (PARTITION BY word) AS share FROM counts"""
+LEMMA_TFIDF_SQL = _LEMMAS_SQL + """,
+per_file AS (SELECT doc_path, lemma, count(*) AS n FROM lemmas GROUP BY doc_path, lemma),
+weighed AS (
+  SELECT doc_path, lemma, n / sum(n) OVER (PARTITION BY doc_path) AS tf,
+    ln((SELECT count(*) FROM (SELECT DISTINCT doc_path FROM corpus_lines)) / count(*) OVER (PARTITION BY lemma)) AS idf
+  FROM per_file
+)
+SELECT *, tf * idf AS weight FROM weighed"""
+LEMMA_INDEX_SQL = _LEMMAS_SQL.replace("doc_path", "doc_path, line_no") + """
+SELECT lemma, doc_path, list_sort(list(DISTINCT line_no)) AS lines FROM lemmas GROUP BY lemma, doc_path"""

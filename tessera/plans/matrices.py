@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessera.operators import linalg
+from tessera.operators import linalg, relational
 from tessera.session import default_parallelism, new_work_dir, read_table
 from tessera.sources.matrix import read_striped, write_striped
 
@@ -60,6 +60,12 @@ def matrix_square(spark: SparkSession, data_dir: str) -> DataFrame:
     return linalg.matmul(a, a)
 
 
+def matrix_sum(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A plus B: the sum and the number of the cells stored at each position of either."""
+    cells = relational.union_all(_cells(spark, data_dir, "A"), _cells(spark, data_dir, "B"))
+    return cells.groupBy("i", "j").agg(F.sum("v").alias("v"), F.count(F.lit(1)).alias("cells"))
+
+
 def vector_stripes(spark: SparkSession, data_dir: str, width: int = 3) -> DataFrame:
     """Write the vector as stripes of ``width`` indices and read all stripes back."""
     out = new_work_dir(spark, "vector_stripes")
@@ -83,3 +89,4 @@ MATMUL_TWO_PASS_SQL = _PRODUCT_SQL.format(left="A", right="B")
 MATMUL_ONE_PASS_SQL = f"SELECT * FROM ({MATMUL_TWO_PASS_SQL}) WHERE v <> 0"
 MATRIX_SQUARE_SQL = _PRODUCT_SQL.format(left="A", right="A")
 VECTOR_STRIPES_SQL = "SELECT i // 3 AS stripe, i, v FROM vector_entries"
+MATRIX_SUM_SQL = "SELECT i, j, sum(v) AS v, count(*) AS cells FROM matrix_cells WHERE tag IN ('A', 'B') GROUP BY i, j"

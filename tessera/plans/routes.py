@@ -6,6 +6,7 @@ present, taken exactly as stored: case and trailing spaces matter.
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,6 +15,8 @@ from pyspark.sql import functions as F
 from tessera.operators import graph, relational
 from tessera.session import read_table
 
+log = logging.getLogger(__name__)
+
 # Seed airports of the reachability modes: modes 1 and 3 start from the
 # Toronto airports, modes 2 and 4 from the Polish ones; mode 4 runs to the
 # fixpoint, the others stop after k transfers.
@@ -61,13 +64,20 @@ def route_reach_fixpoint(spark: SparkSession, data_dir: str, seeds: Sequence[str
     return graph.reach(edges, _seed_frame(spark, seeds)).select(F.col("node").alias("airport"))
 
 
-def route_reach_mode(spark: SparkSession, data_dir: str, mode: int, k: int = 2) -> DataFrame:
-    """Reachability as chosen by a mode number: 1-3 bounded by ``k`` transfers, 4 the fixpoint."""
-    if mode not in MODE_SEEDS:
+def route_reach_mode(spark: SparkSession, data_dir: str, mode: int | None = None, k: int = 2) -> DataFrame:
+    """``mode, airport``: reachability by mode number, 1-3 bounded by ``k`` transfers, 4 the fixpoint.
+
+    Without a mode all four are given.  The number of airports reached is logged.
+    """
+    if mode is not None and mode not in MODE_SEEDS:
         raise ValueError(f"unknown mode {mode!r}; use 1, 2, 3 or 4")
-    if mode == 4:
-        return route_reach_fixpoint(spark, data_dir, MODE_SEEDS[mode])
-    return route_reach_k(spark, data_dir, MODE_SEEDS[mode], k)
+    found = []
+    for number in MODE_SEEDS if mode is None else [mode]:
+        seeds = MODE_SEEDS[number]
+        reached = route_reach_fixpoint(spark, data_dir, seeds) if number == 4 else route_reach_k(spark, data_dir, seeds, k)
+        log.info("mode %d reaches %d airports", number, reached.count())
+        found.append(reached.select(F.lit(number).alias("mode"), "airport"))
+    return relational.union_all(*found)
 
 
 def route_reach_depth(spark: SparkSession, data_dir: str, seeds: Sequence[str] = TORONTO) -> DataFrame:
@@ -167,6 +177,10 @@ r(node) AS (
   SELECT e.dst FROM r JOIN edges e ON e.src = r.node
 )
 SELECT node AS airport FROM r WHERE node NOT IN ({_POLAND})"""
+_POLAND_K_SQL = _DEPTHS_SQL.format(seeds=_POLAND, bound=3) + "\nSELECT node AS airport FROM depths"
+ROUTE_REACH_MODE_SQL = "\nUNION ALL ".join(
+    f"SELECT {mode} AS mode, airport FROM ({sql})" for mode, sql in
+    enumerate((ROUTE_REACH_K_SQL, _POLAND_K_SQL, ROUTE_REACH_K_SQL, ROUTE_REACH_FIXPOINT_SQL), 1))
 ROUTE_REACH_DEPTH_SQL = _DEPTHS_SQL.format(seeds=_TORONTO, bound=_NO_BOUND) + \
     "\nSELECT node AS airport, depth::INT AS depth FROM depths"
 ROUTE_REACH_COUNT_SQL = _DEPTHS_SQL.format(seeds=_TORONTO, bound=6) + """

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.operators import cleaning, relational, sketch
+from tessera.plans.shop import SHOP_CUSTOMERS_PARSE_SQL, shop_customers_parse
 from tessera.session import new_work_dir, read_table
 from tessera.sources.text_files import read_header_csv
 
@@ -94,6 +95,44 @@ def sheet_group_aggregate(spark: SparkSession, data_dir: str, key: str = "city",
     return group_aggregate(raw_sheet(spark, data_dir), key, value, func)
 
 
+def sheet_group_aggregate_all(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count, least, greatest, average and total of every column, grouped by each column in turn.
+
+    One pass: each row is counted under its seven keys, and map-side partial
+    aggregates keep a frequent key from piling up.
+    """
+    typed = typed_sheet(raw_sheet(spark, data_dir))
+    keys = F.array(*[F.struct(F.lit(c).alias("key_column"), F.col(c).cast("string").alias("key")) for c in SHEET_COLUMNS])
+    measures = [F.count(F.lit(1)).alias("n_rows")]
+    for c in SHEET_COLUMNS:
+        average = total = F.lit(None)
+        if SHEET_RULES.get(c) in ("int", "money"):
+            average = relational.exact_average(F.col(c), 4 if SHEET_RULES[c] == "money" else 0)
+            total = F.round(F.sum(F.col(c).cast("decimal(38,4)" if SHEET_RULES[c] == "money" else "decimal(38,0)")), 2)
+        measures.append(F.struct(
+            F.lit(c).alias("value_column"),
+            F.min(c).cast("string").alias("min_value"), F.max(c).cast("string").alias("max_value"),
+            average.cast("decimal(38,2)").alias("avg_value"), total.cast("decimal(38,2)").alias("sum_value"),
+        ).alias(f"of_{c}"))
+    grouped = typed.select("*", F.inline(keys)).groupBy("key_column", "key").agg(*measures)
+    rows = grouped.select("key_column", "key", "n_rows", F.inline(F.array(*[F.col(f"of_{c}") for c in SHEET_COLUMNS])))
+    return rows.select("key_column", "key", "value_column", "n_rows", "min_value", "max_value", "avg_value", "sum_value")
+
+
+def sheet_revenue_by_country(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows and revenue of the sheet per country recorded for the customer (null: none recorded).
+
+    Rows are added up per customer first, so a customer with many orders joins as one row.
+    """
+    typed = typed_sheet(raw_sheet(spark, data_dir))
+    per_customer = typed.groupBy("customer").agg(
+        F.count(F.lit(1)).alias("n_rows"), F.sum(F.col("qty").cast("decimal(20,0)") * F.col("price")).alias("revenue"))
+    countries = shop_customers_parse(spark, data_dir).select("customer_id", "country").distinct()
+    joined = per_customer.join(countries, F.col("customer") == F.col("customer_id"), "left")
+    return joined.groupBy("country").agg(
+        F.sum("n_rows").alias("n_rows"), F.round(F.sum("revenue"), 2).cast("decimal(38,2)").alias("revenue"))
+
+
 def sheet_city_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per city: rows, least/greatest/average/total unit price and revenue (qty x price)."""
     typed = typed_sheet(raw_sheet(spark, data_dir))
@@ -158,3 +197,30 @@ SELECT * FROM (
       CASE WHEN r_order_date IS NOT NULL AND order_date IS NULL THEN 'order_date' END], lambda x: x IS NOT NULL) AS failed
   FROM typed_all
 ) WHERE len(failed) > 0"""
+SHEET_REVENUE_BY_COUNTRY_SQL = f"""
+WITH sheet AS ({SHEET_CLEAN_NUMBERS_SQL}),
+countries AS (SELECT DISTINCT customer_id, country FROM ({SHOP_CUSTOMERS_PARSE_SQL}))
+SELECT country, count(*) AS n_rows, round(sum(qty * price), 2)::DECIMAL(38,2) AS revenue
+FROM sheet LEFT JOIN countries ON customer = customer_id GROUP BY country"""
+_KEYS_SQL = ", ".join(f"{{'c': '{c}', 'k': {c}::VARCHAR}}" for c in SHEET_COLUMNS)
+
+
+def _column_summary_sql(column: str) -> str:
+    """The rows of one value column; averages are rounded with integer arithmetic."""
+    average = total = "NULL"
+    if SHEET_RULES.get(column) in ("int", "money"):
+        unit = 10000 if SHEET_RULES[column] == "money" else 1
+        units = f"(sum({column}) * {unit})::HUGEINT"
+        parts = f"(count({column}) * {unit})"
+        average = f"CASE WHEN count({column}) > 0 THEN sign({units}) * ((abs({units}) * 200 + {parts}) // (2 * {parts})) * 0.01 END"
+        total = f"round(sum({column}), 2)"
+    return f"""
+SELECT k.c AS key_column, k.k AS key, '{column}' AS value_column, count(*) AS n_rows,
+  min({column})::VARCHAR AS min_value, max({column})::VARCHAR AS max_value,
+  ({average})::DECIMAL(38,2) AS avg_value, ({total})::DECIMAL(38,2) AS sum_value
+FROM keyed GROUP BY k.c, k.k"""
+
+
+SHEET_GROUP_AGGREGATE_ALL_SQL = (
+    f"WITH keyed AS (SELECT *, unnest([{_KEYS_SQL}]) AS k FROM ({SHEET_CLEAN_NUMBERS_SQL}))"
+    + " UNION ALL ".join(map(_column_summary_sql, SHEET_COLUMNS)))

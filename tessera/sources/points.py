@@ -43,7 +43,7 @@ def read_points(spark: SparkSession, path: str, dims: tuple[str, ...] = ("x", "y
 
 def write_points(points: DataFrame, path: str, dims: tuple[str, ...] = ("x", "y"), id_col: str = "point_id",
                  mode: str = "errorifexists") -> str:
-    """Write points as ``x y`` lines in id order (one file, so file order is id order)."""
+    """Write points as ``x y`` lines in id order (the order of the part files is id order)."""
     line = F.concat_ws(" ", *[F.coalesce(F.col(d).cast("string"), F.lit("?")) for d in dims])
-    points.orderBy(id_col).select(line.alias("value")).coalesce(1).write.mode(mode).text(path)
+    points.orderBy(id_col).select(line.alias("value")).write.mode(mode).text(path)
     return path
