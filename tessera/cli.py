@@ -67,7 +67,7 @@ def main(argv: list[str] | None = None) -> int:
             parser.error(f"unknown job {args.job!r}")
         _write(table[args.job](spark, args.data_dir), args.out, args.format)
     else:
-        _write(routes.route_reach_mode(spark, args.data_dir, args.mode, args.k), args.out, "parquet")
+        _write(routes.route_reach_mode(spark, args.data_dir, args.mode, args.k).select("airport"), args.out, "parquet")
     return 0
 
 
