@@ -224,3 +224,10 @@ def test_ranks_do_not_depend_on_partitions(spark, small_dir):
     many = _ranks(graph.pagerank(edges, nodes, beta=0.8, iterations=12, partitions=16))
     assert one.keys() == many.keys()
     assert all(abs(one[k] - many[k]) <= 1e-15 for k in one)
+
+
+def test_reach_along_a_cycle_longer_than_the_frontiers_kept_apart(spark):
+    size = graph.MERGE_FRONTIERS + 4
+    edges = spark.createDataFrame([(i, (i + 1) % size) for i in range(size)], "src bigint, dst bigint")
+    found = graph.reach(edges, spark.createDataFrame([(0,)], "node bigint"))
+    assert sorted(map(tuple, found.collect())) == [(i, i) for i in range(1, size)]
