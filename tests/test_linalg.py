@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 
 import numpy as np
+from pyspark.sql import functions as F
 
 from tessera.operators import linalg
 from tessera.sources.matrix import read_stripe, read_striped, write_striped
@@ -65,6 +66,23 @@ def test_matmul_two_pass_keeps_and_one_pass_drops(spark):
         assert kept == {(i, j) for i, j in got if i < bound and j < bound}
 
 
+def test_pairs_of_a_dense_column_are_spread(spark):
+    a = _cells(spark, [(i, 0, i + 1) for i in range(120)] + [(i, i, 1) for i in range(1, 40)])
+    b = _cells(spark, [(0, j, j + 1) for j in range(90)] + [(i, i, 1) for i in range(1, 40)])
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        tasks = linalg.cell_products(a, b).groupBy(F.spark_partition_id()).count().collect()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+        spark.conf.set("spark.sql.adaptive.enabled", "true")
+    assert sum(r["count"] for r in tasks) == 120 * 90 + 39
+    assert max(r["count"] for r in tasks) < 120 * 90 / 2
+    got = {(r.i, r.j): r.v for r in linalg.matmul(a, b).collect()}
+    assert len(got) == 120 * 90 and got[3, 3] == 4 * 4 + 1 and got[119, 89] == 120 * 90
+
+
 def test_stripes_of_indices_beyond_doubles(spark):
     row = spark.createDataFrame([(9007199254740995,)], "i bigint").select(linalg.stripe_of("i", 3)).first()
     assert row[0] == 9007199254740995 // 3
