@@ -44,7 +44,7 @@ def fit(docs: DataFrame, background_rows: int = 500) -> PipelineModel:
     shared = ["the license of this", "version 2.0", "licensed", "under the terms", "permission is granted", "general public"]
     rows += [(float(FAMILIES.index(UNKNOWN)), t, 5.0) for t in shared]
     sample = docs.filter("text is not null").orderBy(F.xxhash64("doc_id"), "doc_id").limit(background_rows)
-    plain = sample.select(F.explode(F.split(F.substring("text", 1, 5000), "\n")).alias("paragraph")).filter("paragraph not ilike '%licen%'")
+    plain = sample.select(F.explode(F.split("text", "\n")).alias("paragraph")).filter("paragraph not ilike '%licen%'")
     other = plain.select(F.lit(float(FAMILIES.index(UNKNOWN))).alias("label"), "paragraph", F.lit(1.0).alias("weight"))
     examples = spark.createDataFrame(rows, "label double, paragraph string, weight double").unionByName(other)
     stages = [
