@@ -1,12 +1,16 @@
-"""Finds licence notices: a classifier for paragraphs, confirmed by comparison with templates.
+"""Finds licence notices: a classifier for passages, together with a comparison with templates.
 
-Sparse word n-grams feed a logistic regression over the licence families and
-an ``unknown`` class for all other text.  A prediction counts only when it is
-likely enough and the paragraph holds most of a template of that family.
+A passage is the shortest run of lines of one paragraph that holds most words
+of a template, so a notice is found on one line, wrapped over several, and
+amid other text.  Sparse word n-grams feed a logistic regression over the
+licence families and an ``unknown`` class for all other text.  A passage
+counts when the classifier finds its template's family likely enough.
 """
 
 from __future__ import annotations
 
+from math import ceil
+
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import HashingTF, SQLTransformer
@@ -26,7 +30,7 @@ TEMPLATES = {
 UNKNOWN = "unknown"
 FAMILIES = [*sorted(TEMPLATES), UNKNOWN]
 MIN_PROBABILITY = 0.5
-#: Share of a template's words that a paragraph must have.
+#: Share of a template's words that a passage must have.
 MIN_COVERED = 0.8
 
 _WORDS = "filter(split(lower(paragraph), '[^\\\\p{L}\\\\p{N}.-]+|[.-]+(?=[^\\\\p{L}\\\\p{N}]|$)'), w -> w <> '')"
@@ -36,7 +40,7 @@ _GRAMS = "concat(words, transform(slice(words, 2, size(words)), (w, i) -> concat
 def fit(docs: DataFrame, background_rows: int = 500) -> PipelineModel:
     """Fit on the templates, whole and in halves, against paragraphs of ``background_rows`` documents.
 
-    Background paragraphs that name a licence are left out; halves of
+    Background lines that name a licence or belong to a notice are left out; halves of
     templates teach the ``unknown`` class that a few shared words are not enough.
     """
     spark: SparkSession = docs.sparkSession
@@ -44,7 +48,8 @@ def fit(docs: DataFrame, background_rows: int = 500) -> PipelineModel:
     shared = ["the license of this", "version 2.0", "licensed", "under the terms", "permission is granted", "general public"]
     rows += [(float(FAMILIES.index(UNKNOWN)), t, 5.0) for t in shared]
     sample = docs.filter("text is not null").orderBy(F.xxhash64("doc_id"), "doc_id").limit(background_rows)
-    plain = sample.select(F.explode(F.split("text", "\n")).alias("paragraph")).filter("paragraph not ilike '%licen%'")
+    outside = "filter(lines, (x, i) -> NOT exists(runs, r -> i BETWEEN r.line AND r.stop))"
+    plain = _with_runs(sample).select(F.explode_outer(F.expr(outside)).alias("paragraph")).filter("paragraph not ilike '%licen%'")
     other = plain.select(F.lit(float(FAMILIES.index(UNKNOWN))).alias("label"), "paragraph", F.lit(1.0).alias("weight"))
     examples = spark.createDataFrame(rows, "label double, paragraph string, weight double").unionByName(other)
     stages = [
@@ -56,23 +61,61 @@ def fit(docs: DataFrame, background_rows: int = 500) -> PipelineModel:
     return Pipeline(stages=stages).fit(examples)
 
 
+def _runs(family: str, template: str) -> str:
+    """SQL for the shortest runs of lines with most words of a template; a line without words ends a paragraph.
+
+    ``seen`` holds the last line with each word of the template.  The run that
+    ends at a line starts at the latest line since which enough words came.
+    """
+    words = list(dict.fromkeys(template.split()))
+    listed, none = f"array({', '.join(map(repr, words))})", f"array_repeat(-1, {len(words)})"
+    needed = ceil(MIN_COVERED * len(words))
+    start = f"sort_array(seen, false)[{needed - 1}]"
+    runs = f"""aggregate(words,
+        named_struct('line', 0, 'seen', {none}, 'runs', CAST(array() AS array<struct<family: string, line: int, stop: int>>)),
+        (s, here) -> transform(
+            array(transform({listed}, (w, i) ->
+                CASE WHEN size(here) = 0 THEN -1 WHEN array_contains(here, w) THEN s.line ELSE s.seen[i] END)),
+            seen -> named_struct(
+                'line', s.line + 1,
+                'seen', IF({start} >= 0, {none}, seen),
+                'runs', IF({start} >= 0, array_append(s.runs, named_struct('family', '{family}', 'line', {start}, 'stop', s.line)), s.runs)
+            ))[0],
+        s -> s.runs)"""
+    return f"CASE WHEN size(array_intersect(known, {listed})) >= {needed} THEN {runs} ELSE array() END"
+
+
+def _with_runs(docs: DataFrame) -> DataFrame:
+    """``doc_id``, ``lines`` and the ``runs`` of them that hold most words of a template."""
+    every_word = ", ".join(map(repr, sorted({w for texts in TEMPLATES.values() for t in texts for w in t.split()})))
+    lines = docs.select("doc_id", F.split("text", "\n").alias("lines"))
+    words = lines.withColumn("words", F.expr(f"transform(lines, paragraph -> {_WORDS})"))
+    known = words.withColumn("known", F.expr(f"array_intersect(array({every_word}), flatten(words))"))
+    runs = ", ".join(_runs(family, text) for family, texts in TEMPLATES.items() for text in texts)
+    return known.select("doc_id", "lines", F.expr(f"array_distinct(concat({runs}))").alias("runs"))
+
+
+def passages(docs: DataFrame) -> DataFrame:
+    """``doc_id``, ``line`` (the first, from 0), ``template_family`` and ``paragraph`` of what may be a notice."""
+    inner = "exists(runs, q -> q.family = r.family AND q <> r AND q.line >= r.line AND q.stop <= r.stop)"
+    # The outer form, because the plain one would add a filter that finds all runs a second time.
+    run = F.explode_outer(F.expr(f"filter(runs, r -> NOT {inner})")).alias("run")
+    found = _with_runs(docs).select("doc_id", "lines", run).filter("run IS NOT NULL")
+    text = F.expr("array_join(slice(lines, run.line + 1, run.stop - run.line + 1), ' ')")
+    return found.select("doc_id", "run.line", F.col("run.family").alias("template_family"), text.alias("paragraph"))
+
+
 def find_licences(docs: DataFrame, model: PipelineModel) -> DataFrame:
     """``doc_id``, ``line`` (from 0), ``family`` and ``probability`` of each licence notice.
 
-    Every line of every text is judged.  Null and empty texts have no
-    notices; null and repeated ids pass through; other columns are ignored.
+    Every paragraph of every text is searched, and ``line`` is where the
+    notice starts.  Null and empty texts have no notices; null and repeated
+    ids pass through; other columns are ignored.
     """
-    lines = docs.select("doc_id", F.posexplode(F.split("text", "\n")).alias("line", "paragraph")).filter("paragraph <> ''")
-    scored = model.transform(lines)
+    scored = model.transform(passages(docs))
     family = F.element_at(F.array(*map(F.lit, FAMILIES)), F.col("prediction").cast("int") + 1)
-    verdict = F.struct("words", family.alias("family"), F.array_max(vector_to_array("probability")).alias("probability"))
+    verdict = F.struct(family.alias("family"), F.array_max(vector_to_array("probability")).alias("probability"))
     # Through a generator: filters pushed below it would run the classifier once for each mention of its result.
-    once = scored.select("doc_id", "line", F.explode(F.array(verdict)).alias("verdict")).select("doc_id", "line", "verdict.*")
-    likely = once.filter((F.col("family") != UNKNOWN) & (F.col("probability") >= MIN_PROBABILITY))
-    covered = F.lit(False)
-    for family, texts in TEMPLATES.items():
-        for text in texts:
-            template = F.array_distinct(F.array(*map(F.lit, text.split())))
-            share = F.size(F.array_intersect("words", template)) / F.size(template)
-            covered = covered | ((F.col("family") == family) & (share >= MIN_COVERED))
-    return likely.filter(covered).drop("words")
+    once = scored.select("doc_id", "line", "template_family", F.explode(F.array(verdict)).alias("verdict"))
+    likely = once.select("doc_id", "line", "template_family", "verdict.*").filter(F.col("probability") >= MIN_PROBABILITY)
+    return likely.filter("family = template_family").drop("template_family")

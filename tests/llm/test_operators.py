@@ -172,6 +172,25 @@ def test_licence_notices(spark):
     assert sorted((r.doc_id, r.line, r.family) for r in found) == [(0, 1, "mit"), (1, 0, "cc")]
 
 
+def test_licence_notices_wrapped_over_lines(spark):
+    bsd = "Redistribution and use in source and binary forms, with or without\nmodification, are permitted provided that the following conditions are met:"
+    gpl = (
+        " * This program is free software: you can redistribute it and/or modify\n"
+        " * it under the terms of the GNU General Public License as published by\n"
+        " * the Free Software Foundation, either version 3 of the License, or\n * (at your option) any later version."
+    )
+    mpl = (
+        "This Source Code Form is subject to the terms of the Mozilla Public\nLicense, v. 2.0. If a copy of the MPL was not "
+        "distributed with this\nfile, You can obtain one at https://mozilla.org/MPL/2.0/."
+    )
+    prose = "We met near an old bridge.\nIt rained all day."
+    texts = [bsd, gpl, mpl, *[f"{prose}\n{t}\n{prose}" for t in (bsd, gpl, mpl)], bsd.replace("\n", "\n\n"), f"{gpl}\n\n{mpl}"]
+    docs = _docs(spark, [*enumerate(texts), (9, prose)])
+    found = licences.find_licences(docs, licences.fit(docs.filter("doc_id <> 6"))).collect()  # 6 has two halves, no notice
+    expected = [(0, 0, "bsd"), (1, 0, "gpl"), (2, 0, "mpl"), (3, 2, "bsd"), (4, 2, "gpl"), (5, 2, "mpl"), (7, 0, "gpl"), (7, 5, "mpl")]
+    assert sorted((r.doc_id, r.line, r.family) for r in found) == expected
+
+
 def test_url_lists_apply_as_of_the_fetch(spark):
     day = [datetime(2024, 1, d) for d in range(1, 10)]
     entries = [
