@@ -12,7 +12,7 @@ from __future__ import annotations
 
 import re
 from collections import Counter
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -39,6 +39,17 @@ _CARD = re.compile(r"[0-9](?:[ -]?[0-9])+")
 _PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 _WORD = re.compile(r"\S+")
 _VALUE = re.compile(r"[^\W_](?:\S*[^\W_])?")
+#: Groups of digits with at most one separator and brackets between them, over any number of words of a line.
+_NUMBER = re.compile(r"[+(]{0,2}[0-9]+(?:(?:[ \t\xa0]+-[ \t\xa0]+|[-./]|\)-?[ \t\xa0]*|[ \t\xa0]+\(?)[0-9]+)*")
+_GROUP = re.compile(r"[0-9]+")
+#: Least and most digits of a number that is written in several words.
+_DIGITS = {"phone": (7, 15), "card": (12, 19)}
+_OPEN, _CLOSE = r"\s*[\[({<]\s*", r"\s*[\])}>]\s*"
+_DOT = rf"(?:\.|{_OPEN}(?:dot|\.){_CLOSE}|\s+dot\s+)"
+#: An address whose @ and dots may be spelled out; a bare "at" needs a dot after it.
+_ADDRESS = re.compile(
+    rf"[\w%+-]+(?:{_DOT}[\w%+-]+)*(?:(?:@|{_OPEN}(?:at|@){_CLOSE})[\w-]+(?:{_DOT}[\w-]+)*|\s+at\s+[\w-]+(?:{_DOT}[\w-]+)+)", re.IGNORECASE
+)
 
 
 def _emails(text: str) -> Iterator[tuple[int, int]]:
@@ -93,19 +104,38 @@ def _seeds(text: str) -> Iterator[tuple[str, str, str]]:
             yield pattern, kind, text[start:end]
 
 
-def _followed(text: str, patterns: dict[str, str]) -> Iterator[tuple[str, re.Match, tuple[int, int] | None]]:
-    """Each occurrence of a pattern: the word after it, and where in it a value with a digit lies."""
+def _value(text: str, word: re.Match, kind: str) -> tuple[int, int] | None:
+    """Where a value of this kind lies that starts in a word: a number or address over several words, or a word with a digit."""
+    value = _VALUE.search(word[0])
+    if not value:
+        return None
+    start, end = word.start() + value.start(), word.start() + value.end()
+    if kind == "email" and (address := _ADDRESS.match(text, start)):
+        return start, max(end, address.end())
+    if kind in _DIGITS and text[start].isdigit():
+        least, most = _DIGITS[kind]
+        number, digits = _NUMBER.match(text, start), 0
+        for group in _GROUP.finditer(text, start, number.end()) if number else ():
+            digits += len(group[0])
+            if digits > most:
+                break
+            if digits >= least:
+                end = max(end, group.end())
+        opened = word.start() + len(text[word.start() : start].rstrip("+("))
+        if ")" in text[start:end] or "+" in text[opened:start]:
+            start = opened
+    return (start, end) if end - start >= 5 and any(map(str.isdigit, text[start:end])) else None
+
+
+def _followed(text: str, kinds_of: Callable[[str], Sequence[str]]) -> Iterator[tuple[str, str, re.Match, tuple[int, int] | None]]:
+    """Each occurrence of a pattern: its kind, the word after it, and where a value of that kind lies."""
     words = list(_WORD.finditer(text))
     lower = text.lower().split() if text.lower().isascii() else [w[0].lower() for w in words]
     for i in range(1, len(words)):
         one = lower[i - 1]
-        two = f"{lower[i - 2]} {one}" if i > 1 else None
-        for pattern in (one, two):
-            if pattern in patterns:
-                value = _VALUE.search(words[i][0])
-                good = value and value.end() - value.start() >= 5 and any(map(str.isdigit, value[0]))
-                place = words[i].start()
-                yield pattern, words[i], (place + value.start(), place + value.end()) if good else None
+        for pattern in (one, f"{lower[i - 2]} {one}") if i > 1 else (one,):
+            for kind in kinds_of(pattern):
+                yield pattern, kind, words[i], _value(text, words[i], kind)
 
 
 def learn_patterns(docs: DataFrame) -> dict[str, str]:
@@ -138,28 +168,32 @@ def learn_patterns(docs: DataFrame) -> dict[str, str]:
     if not known:
         return {}
 
-    def occurrences(text: str) -> Iterator[tuple[str, str | None, str | None]]:
+    def occurrences(text: str) -> Iterator[tuple[str, str, str | None, str | None]]:
         spans = base_spans(text)
         seeded = {start: text[start:end] for _, start, end in spans}
-        for pattern, word, value in _followed(text, known):
+        for pattern, kind, word, value in _followed(text, lambda p: (known[p],) if p in known else ()):
             seed = next((seeded[i] for i in range(word.start(), word.end()) if i in seeded), None) if spans else None
-            yield pattern, seed or (text[slice(*value)] if value else None), "seed" if seed else None
+            yield pattern, kind, seed or (text[slice(*value)] if value else None), "seed" if seed else None
 
-    edges = counted(occurrences, "pattern string, value string, seed string, n long")
-    edges = edges.groupBy("pattern", "value").agg(F.sum("n").alias("n"), F.max("seed").alias("seed"))
+    edges = counted(occurrences, "pattern string, kind string, value string, seed string, n long")
+    edges = edges.groupBy("pattern", "kind", "value").agg(F.sum("n").alias("n"), F.max("seed").alias("seed"))
     edges = write_and_read(edges, f"{folder}/graph")
     # Every value counts once for a pattern; ordinary words after it count each time.
     weight = F.when(F.col("value").isNull(), F.col("n")).otherwise(1)
     seed_score = F.when(F.col("seed").isNotNull(), 1.0).otherwise(0.0)
     scored = edges.withColumn("score", seed_score)
     for i in range(ROUNDS):
-        confidence = scored.groupBy("pattern").agg((F.sum("score") / F.sum(weight)).alias("confidence"))
+        confidence = scored.groupBy("pattern", "kind").agg((F.sum("score") / F.sum(weight)).alias("confidence"))
         confidence = write_and_read(confidence, f"{folder}/confidence-{i}")
-        found = edges.filter("value is not null").join(confidence, "pattern").groupBy("value").agg(F.max("confidence").alias("found"))
+        found = edges.filter("value is not null").join(confidence, ["pattern", "kind"]).groupBy("value").agg(F.max("confidence").alias("found"))
         scored = edges.join(found, "value", "left").withColumn("score", F.greatest(seed_score, F.coalesce("found", F.lit(0.0))))
         scored = scored.withColumn("score", F.when(F.col("value").isNull(), 0.0).otherwise(F.col("score")))
-    trusted = confidence.filter(F.col("confidence") >= MIN_CONFIDENCE).select("pattern").collect()
-    return {r.pattern: known[r.pattern] for r in trusted}
+    trusted = confidence.filter(F.col("confidence") >= MIN_CONFIDENCE).select("pattern", "kind")
+    # Two words add nothing when the last one alone leads to the same kind.
+    one = trusted.select(F.col("pattern").alias("last"), "kind")
+    two = trusted.filter("contains(pattern, ' ')").withColumn("last", F.substring_index("pattern", " ", -1))
+    needed = trusted.filter("NOT contains(pattern, ' ')").unionByName(two.join(one, ["last", "kind"], "left_anti").drop("last"))
+    return {r.pattern: r.kind for r in needed.collect()}
 
 
 def all_spans(text: str, patterns: dict[str, str], base: list[Span] | None = None) -> list[Span]:
@@ -167,9 +201,9 @@ def all_spans(text: str, patterns: dict[str, str], base: list[Span] | None = Non
     spans = base_spans(text) if base is None else list(base)
     if patterns:
         taken = [(start, end) for _, start, end in spans]
-        for pattern, _, value in _followed(text, patterns):
+        for _, kind, _, value in _followed(text, lambda p: (patterns[p],) if p in patterns else ()):
             if value and all(value[1] <= start or end <= value[0] for start, end in taken):
-                spans.append((patterns[pattern], *value))
+                spans.append((kind, *value))
                 taken.append(value)
     return sorted(spans, key=lambda span: (KINDS.index(span[0]), span[1]))
 

@@ -148,6 +148,20 @@ def test_personal_data_forms_and_learned_contexts(spark):
     assert personal_data.masked(text, {}).startswith("<email> <ip> 1.2.3.999 or <card>")
 
 
+def test_learned_contexts_find_whole_values(spark):
+    rows = [(i, f"call me: +1 (555) 010-{1000 + i} or e-mail: user{i}@example.com") for i in range(30)]
+    values = [
+        ("call me:", "phone", "(555) 010-1234"), ("call me:", "phone", "01712 345678"), ("call me:", "phone", "555 - 010 - 1234"),
+        ("e-mail:", "email", "jane[at]example[dot]com"), ("e-mail:", "email", "jane at example dot com"), ("e-mail:", "email", "jane.doe (at) example.com"),
+    ]
+    rows += [(100 + i, f"{context} {value}, thanks") for i, (context, _, value) in enumerate(values)]
+    found = {r.doc_id: r.spans for r in personal_data.find_personal_data(_docs(spark, rows)).collect()}
+    for i, (context, kind, value) in enumerate(values):
+        assert found[100 + i] == f"{kind}:{len(context) + 1}:{len(context) + 1 + len(value)}"
+    masked = personal_data.masked("card: 4111 1111 1111 1112 now", {"card:": "card"})
+    assert masked == "card: <card> now" and personal_data.masked("call me: 5 of 12", {"me:": "phone"}) == "call me: 5 of 12"
+
+
 def test_pieces_match_the_library_and_decode(spark):
     path = vocabulary_path("piece_bpe_32k.model")
     with open(path, "rb") as file:
