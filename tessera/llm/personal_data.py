@@ -13,7 +13,9 @@ from __future__ import annotations
 import re
 from collections import Counter
 from collections.abc import Callable, Iterator, Sequence
+from zlib import crc32
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -23,9 +25,10 @@ from tessera.llm.rows import map_texts
 from tessera.session import new_work_dir, ship_package, write_and_read
 
 KINDS = ("email", "ip", "card", "phone")
-#: A pattern needs this many different seeds, and at most so many patterns are followed up.
+#: A pattern needs this many different seeds.
 MIN_SEEDS = 5
-MAX_PATTERNS = 100_000
+#: Size of the table by which tasks pass over words that are no pattern.
+SLOTS = 1 << 20
 #: Share of a pattern's occurrences that must lead to personal data.
 MIN_CONFIDENCE = 0.6
 ROUNDS = 4
@@ -138,6 +141,20 @@ def _followed(text: str, kinds_of: Callable[[str], Sequence[str]]) -> Iterator[t
                 yield pattern, kind, words[i], _value(text, words[i], kind)
 
 
+def _slots(patterns: DataFrame) -> bytes:
+    """A table of fixed size that tells which kinds a pattern may have, by its checksum.
+
+    Patterns can share a slot, so it only spares rows that a join would drop.
+    """
+    kind = F.array_position(F.array(*map(F.lit, KINDS)), F.col("kind")).cast("int") - 1
+    slot = F.crc32(F.col("pattern").cast("binary")) % SLOTS
+    rows = patterns.groupBy(slot.cast("int").alias("slot")).agg(F.bit_or(F.pow(F.lit(2), kind).cast("int")).alias("kinds"))
+    found = rows.toArrow()
+    table = np.zeros(SLOTS, np.uint8)
+    table[found["slot"].to_numpy()] = found["kinds"].to_numpy()
+    return table.tobytes()
+
+
 def learn_patterns(docs: DataFrame) -> dict[str, str]:
     """Trusted patterns and the kind of data they lead to, learned from all texts."""
     spark = docs.sparkSession
@@ -161,17 +178,16 @@ def learn_patterns(docs: DataFrame) -> dict[str, str]:
     seeds = counted(_seeds, "pattern string, kind string, value string, n long")
     support = seeds.groupBy("pattern", "kind").agg(F.countDistinct("value").alias("seeds"))
     best = support.groupBy("pattern").agg(F.max(F.struct("seeds", "kind")).alias("best")).filter(F.col("best.seeds") >= MIN_SEEDS)
-    known = {
-        r.pattern: r.kind
-        for r in best.orderBy(F.desc("best.seeds"), "pattern").limit(MAX_PATTERNS).select("pattern", "best.kind").collect()
-    }
-    if not known:
+    known = write_and_read(best.select("pattern", "best.kind"), f"{folder}/patterns")
+    if known.isEmpty():
         return {}
+    slots = _slots(known)
+    kinds_in = [[kind for i, kind in enumerate(KINDS) if bits >> i & 1] for bits in range(1 << len(KINDS))]
 
     def occurrences(text: str) -> Iterator[tuple[str, str, str | None, str | None]]:
         spans = base_spans(text)
         seeded = {start: text[start:end] for _, start, end in spans}
-        for pattern, kind, word, value in _followed(text, lambda p: (known[p],) if p in known else ()):
+        for pattern, kind, word, value in _followed(text, lambda p: kinds_in[slots[crc32(p.encode()) % SLOTS]]):
             seed = next((seeded[i] for i in range(word.start(), word.end()) if i in seeded), None) if spans else None
             yield pattern, kind, seed or (text[slice(*value)] if value else None), "seed" if seed else None
 
@@ -184,7 +200,7 @@ def learn_patterns(docs: DataFrame) -> dict[str, str]:
     scored = edges.withColumn("score", seed_score)
     for i in range(ROUNDS):
         confidence = scored.groupBy("pattern", "kind").agg((F.sum("score") / F.sum(weight)).alias("confidence"))
-        confidence = write_and_read(confidence, f"{folder}/confidence-{i}")
+        confidence = write_and_read(confidence.join(known, ["pattern", "kind"]), f"{folder}/confidence-{i}")
         found = edges.filter("value is not null").join(confidence, ["pattern", "kind"]).groupBy("value").agg(F.max("confidence").alias("found"))
         scored = edges.join(found, "value", "left").withColumn("score", F.greatest(seed_score, F.coalesce("found", F.lit(0.0))))
         scored = scored.withColumn("score", F.when(F.col("value").isNull(), 0.0).otherwise(F.col("score")))

@@ -162,6 +162,13 @@ def test_learned_contexts_find_whole_values(spark):
     assert masked == "card: <card> now" and personal_data.masked("call me: 5 of 12", {"me:": "phone"}) == "call me: 5 of 12"
 
 
+def test_rare_contexts_count_beside_many_common_ones(spark):
+    common = "concat_ws(' ', transform(sequence(0, 5), k -> concat('word', id, ' user', k, '@example.com')))"
+    docs = spark.range(100_001).selectExpr("id AS doc_id", f"{common} AS text")
+    rare = spark.range(5).selectExpr("id AS doc_id", "concat('pager: +1 555 020 100', id) AS text")
+    assert personal_data.learn_patterns(docs.unionByName(rare))["pager:"] == "phone"
+
+
 def test_pieces_match_the_library_and_decode(spark):
     path = vocabulary_path("piece_bpe_32k.model")
     with open(path, "rb") as file:
