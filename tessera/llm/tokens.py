@@ -13,6 +13,9 @@ from pyspark.sql import SparkSession
 #: How the vocabulary splits a text before it merges bytes.
 SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 
+#: Tokens that stand for a whole piece of text wherever it occurs.
+SPECIAL = {"<|endoftext|>": 50256}
+
 
 def vocabulary_path(name: str) -> str:
     """A file of the folder that the environment variable TOKENIZER_DIR names."""
@@ -26,12 +29,12 @@ def share_file(spark: SparkSession, path: str) -> str:
 
 
 class Encoder:
-    """Token ids by a file of base64 byte strings and ranks; names of special tokens are plain text."""
+    """Token ids by a file of base64 byte strings and ranks; a special token in a text gets its own id."""
 
     def __init__(self, ranks_file: str) -> None:
         with open(ranks_file, "rb") as lines:
             ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
-        self._encoding = tiktoken.Encoding("ranks", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={})
+        self._encoding = tiktoken.Encoding("ranks", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens=SPECIAL)
 
     @classmethod
     def shared(cls, name: str) -> Encoder:
@@ -39,4 +42,4 @@ class Encoder:
         return cls(SparkFiles.get(name))
 
     def encode(self, text: str) -> np.ndarray:
-        return np.array(self._encoding.encode_ordinary(text), dtype="<u4")
+        return np.array(self._encoding.encode(text, allowed_special="all"), dtype="<u4")

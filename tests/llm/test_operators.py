@@ -125,7 +125,8 @@ def test_quality_measures_match_brute_force(labelled):
 
 def test_packing_keeps_every_token_within_all_limits(spark):
     rng = random.Random(2)
-    rows = [(i, "word " * rng.choice([0, 1, 5, 30, 300])) for i in range(200)] + [(None, None)]
+    rows = [(i, "word " * rng.choice([0, 1, 5, 30, 300])) for i in range(200)]
+    rows += [(200, "one<|endoftext|> two <|endoftext|>"), (None, None)]
     limits = packing.Limits(tokens=128, segments=4, loss_tokens=100)
     found = packing.pack(_docs(spark, rows), vocabulary_path("byte_bpe_50k.tiktoken"), limits).toPandas()
     by_sequence = found.groupby("sequence_id")
