@@ -24,17 +24,20 @@ def validity_intervals(entries: DataFrame) -> DataFrame:
     return periods.select("list_name", "address", F.col("listed_at").alias("valid_from"), "valid_until")
 
 
-def addresses(url: Column) -> Column:
-    """Every address that covers a URL: its host and parent domains, and the host with leading path segments."""
+def addresses(url: Column, deepest: Column) -> Column:
+    """Every address that covers a URL: its host and parent domains, and the host with leading path segments.
+
+    ``deepest`` is the largest number of parts, host included, that an address need have.
+    """
     rest = F.regexp_replace(url, r"^[A-Za-z][A-Za-z0-9+.-]*://|[?#].*$", "")
     segments = F.filter(F.split(rest, "/"), lambda s: s != "")
     host = F.lower(F.regexp_replace(F.get(segments, F.lit(0)), r"^.*@|:[0-9]*$", ""))
     labels = F.split(host, r"\.")
     parents = F.transform(F.sequence(F.lit(1), F.size(labels)), lambda i: F.array_join(F.slice(labels, i, F.size(labels)), "."))
     deeper = F.when(
-        F.size(segments) > 1,
+        F.least(F.size(segments), deepest) > 1,
         F.transform(
-            F.sequence(F.lit(2), F.least(F.size(segments), F.lit(9))),
+            F.sequence(F.lit(2), F.least(F.size(segments), deepest)),
             lambda i: F.concat_ws("/", host, F.lower(F.array_join(F.slice(segments, 2, i - 1), "/"))),
         ),
     ).otherwise(F.array().cast("array<string>"))
@@ -47,12 +50,13 @@ def filter_captures(captures: DataFrame, entries: DataFrame) -> DataFrame:
     A capture is judged by the entries active at ``fetched_at``.  The longest
     listed address decides: a page stays unless that address is on a list
     other than ``allow``.  Captures without a URL or time match nothing and
-    stay.  Paths count up to eight segments.  Other columns are ignored.
+    stay.  Other columns are ignored.
     """
     seen = captures.select("page_id", "url", "fetched_at")
     places = seen.filter("url is not null and fetched_at is not null").distinct()
-    keys = places.withColumn("address", F.explode(addresses(F.col("url"))))
     periods = validity_intervals(entries)
+    deepest = entries.agg(F.coalesce(F.max(F.size(F.split(F.rtrim(F.col("address"), F.lit("/")), "/"))), F.lit(1)).alias("deepest"))
+    keys = places.crossJoin(F.broadcast(deepest)).withColumn("address", F.explode(addresses(F.col("url"), F.col("deepest"))))
     active = (F.col("fetched_at") >= F.col("valid_from")) & (
         F.col("valid_until").isNull() | (F.col("fetched_at") < F.col("valid_until"))
     )

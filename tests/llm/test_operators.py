@@ -225,6 +225,14 @@ def test_url_lists_apply_as_of_the_fetch(spark):
     assert {r.page_id: r.kept for r in url_lists.filter_captures(captures, lists).collect()} == {0: True, 1: False, 2: True, 3: True, 4: True}
 
 
+def test_url_lists_match_paths_of_any_depth(spark):
+    path = "deep.example/" + "/".join("abcdefghijkl")
+    lists = spark.createDataFrame([("block", path, "add", datetime(2024, 1, 1))], "list_name string, address string, action string, listed_at timestamp")
+    urls = [f"http://{path}", f"http://{path}/m?n", f"http://{path[:-2]}", "http://deep.example"]
+    captures = spark.createDataFrame([(i, u, datetime(2024, 1, 2)) for i, u in enumerate(urls)], "page_id long, url string, fetched_at timestamp")
+    assert {r.page_id: r.kept for r in url_lists.filter_captures(captures, lists).collect()} == {0: False, 1: False, 2: True, 3: True}
+
+
 def test_pipeline_runs_to_packed_sequences(spark, small_dir):
     import corpus_pipeline
 
