@@ -38,10 +38,11 @@ _GRAMS = "concat(words, transform(slice(words, 2, size(words)), (w, i) -> concat
 
 
 def fit(docs: DataFrame, background_rows: int = 500) -> PipelineModel:
-    """Fit on the templates, whole and in halves, against paragraphs of ``background_rows`` documents.
+    """Fit on the templates against lines of ``background_rows`` documents.
 
-    Background lines that name a licence or belong to a notice are left out; halves of
-    templates teach the ``unknown`` class that a few shared words are not enough.
+    Background lines that name a licence or belong to a notice are left out;
+    phrases that licences share teach the ``unknown`` class that a few such
+    words are not enough.  The probabilities are not calibrated.
     """
     spark: SparkSession = docs.sparkSession
     rows = [(float(FAMILIES.index(f)), t, 20.0) for f, texts in TEMPLATES.items() for t in texts]
