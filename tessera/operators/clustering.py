@@ -13,13 +13,15 @@ disappears and its number is never reused.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tessera.session import cache
+from tessera.session import cache, ship_package
 
 Centroids = list[tuple[int, tuple[float, ...]]]
 
@@ -125,6 +127,69 @@ def kmeans(points: DataFrame, k: int = 3, iterations: int = 50, dims: Sequence[s
     return KMeansResult(centroids, sizes, previous, rounds)
 
 
+def kmeans_each(points: DataFrame, counts: Sequence[int], iterations: int = 50, dims: Sequence[str] = ("x", "y"),
+                id_col: str = "point_id") -> dict[int, KMeansResult]:
+    """``kmeans`` for several numbers of clusters at once.
+
+    The models are trained side by side: a round is one scan and one grouped
+    aggregate for all of them, so the number of jobs is that of one model.
+    """
+    pts = cache(valid_points(points, dims, id_col))
+    first = initial_centroids(pts, max(counts), dims, id_col)
+    results = {k: KMeansResult(first[:k], {}, first[:k], 0) for k in counts}
+    for number in range(1, iterations + 1 if first else 1):
+        rows = _sums_each(pts, {k: (r.centroids, r.centroids) for k, r in results.items()}, dims).collect()
+        for k, result in results.items():
+            mine = sorted((r for r in rows if r["k"] == k), key=lambda r: r["cluster"])
+            moved = [(r["cluster"], tuple(r[d] / r["size"] for d in dims)) for r in mine]
+            results[k] = KMeansResult(moved, {r["cluster"]: r["size"] for r in mine}, result.centroids, number)
+    pts.unpersist(blocking=False)
+    return results
+
+
+def _sums_each(points: DataFrame, models: dict[int, tuple[Centroids, Centroids]], dims: Sequence[str]) -> DataFrame:
+    """``k, cluster, <sum of each dim>, size, cost`` for several models.
+
+    A model is the centroids that points are assigned by and those that their
+    squared distances are taken to.  Batches of points meet all centroids at
+    once in numpy, and only sums leave a task: as column expressions so many
+    distances would make code that is compiled anew in every round.
+    """
+    ship_package(points.sparkSession)
+    names = ["k", "cluster", *dims, "size", "cost"]
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            xs = [column.to_numpy() for column in batch.columns]
+            found = []
+            for k, (centroids, measured) in models.items():
+                # From the highest number down, so that the first least distance wins ties.
+                ids = sorted(dict(centroids), reverse=True)
+                centres, ends = dict(centroids), dict(measured)
+                best = np.stack([np.sqrt(sum((x - c) ** 2 for x, c in zip(xs, centres[i]))) for i in ids]).argmin(axis=0)
+                for place, cid in enumerate(ids):
+                    mine = [x[best == place] for x in xs]
+                    if len(mine[0]):
+                        cost = sum(float(((x - c) ** 2).sum()) for x, c in zip(mine, ends[cid]))
+                        found.append((k, cid, *[float(x.sum()) for x in mine], len(mine[0]), cost))
+            columns = list(zip(*found)) or [()] * len(names)
+            types = [pa.int32(), pa.int32(), *[pa.float64()] * len(dims), pa.int64(), pa.float64()]
+            yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, types)], names=names)
+
+    schema = f"k int, cluster int, {', '.join(f'`{d}` double' for d in dims)}, size long, cost double"
+    parts = points.select(*[F.col(d).cast("double").alias(d) for d in dims]).mapInArrow(run, schema)
+    return parts.groupBy("k", "cluster").agg(*[F.sum(c).alias(c) for c in names[2:]])
+
+
+def costs(points: DataFrame, results: dict[int, KMeansResult], dims: Sequence[str] = ("x", "y"),
+          id_col: str = "point_id") -> DataFrame:
+    """``k, clusters, cost`` of each model: clusters with a point in the last round, and the
+    sum of the points' squared distances to the final centroid of their cluster."""
+    models = {k: (r.previous, r.centroids) for k, r in results.items() if r.previous}
+    sums = _sums_each(valid_points(points, dims, id_col), models, dims)
+    return sums.groupBy("k").agg(F.count(F.lit(1)).cast("int").alias("clusters"), F.sum("cost").alias("cost"))
+
+
 def centroid_frame(spark, centroids: Centroids, dims: Sequence[str] = ("x", "y"),
                    prefix: str = "c") -> DataFrame:
     """The centroids as a small frame ``cluster, c<dim>...``."""

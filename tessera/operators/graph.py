@@ -1,7 +1,7 @@
 """Link analysis: transition weights, blocked adjacency, PageRank and reachability.
 
 PageRank runs as a driver loop of DataFrame rounds.  The edges are cached
-once, hash-partitioned by source; the rank vector of every round comes out
+once, hash-partitioned by source (``OutLinks``); the rank vector of every round comes out
 of a grouped sum hash-partitioned by destination, which is exactly the
 partitioning the next round's join on source needs, so a round costs one
 shuffle of partially aggregated contributions.  Every node carries a
@@ -22,8 +22,8 @@ from pyspark.sql import functions as F
 
 from tessera.functions.parse import parse_fraction
 from tessera.operators.linalg import stripe_of
+from tessera.operators.out_links import OutLinks
 from tessera.session import (
-    cache,
     claim_folder,
     complete_attempt,
     cut_lineage,
@@ -132,73 +132,29 @@ class RankIteration:
     ``nodes`` are the ids that keep a rank.  Rows with a null weight are
     ignored.  A zero-weight self-link per node keeps every node in every
     round; dead-end rank is lost, never redistributed.
-
-    The edges are cached hash-partitioned by source.  A source holding more
-    than ``1 / partitions`` of all links would make its partition the
-    straggler of every round, so such hot sources (at most ``partitions`` of
-    them) have their links split into pieces by destination, and their rank
-    is copied to each piece before the join.
     """
 
     def __init__(self, edges: DataFrame, nodes: DataFrame, beta: float, topic: Sequence | None,
                  uniform_teleport: bool, partitions: int | None = None):
-        spark = edges.sparkSession
-        self.parts = partitions or default_parallelism(spark)
+        self.parts = partitions or default_parallelism(edges.sparkSession)
         self.nodes = cut_lineage(nodes.select(F.col("node")).distinct().repartition(self.parts, "node"))
         self.n = self.nodes.count()
         self.beta = beta
         loops = self.nodes.select(F.col("node").alias("src"), F.col("node").alias("dst"), F.lit(0.0).alias("weight"))
         links = edges.where(F.col("weight").isNotNull()).select("src", "dst", F.col("weight").cast("double"))
-        self.hot = self._hot_sources(links)
-        if self.hot is None:
-            self.edges = cache(links.unionByName(loops).repartition(self.parts, "src"))
-        else:
-            salted = links.join(F.broadcast(self.hot), "src", "left").select(
-                "src", "dst", "weight",
-                F.coalesce(F.pmod(F.xxhash64("dst"), F.col("_pieces")), F.lit(0)).cast("int").alias("_salt"))
-            loops = loops.withColumn("_salt", F.lit(0))
-            self.edges = cache(salted.unionByName(loops).repartition(self.parts, "src", "_salt"))
+        self.links = OutLinks(links.unionByName(loops), self.parts)
         self.teleport = _teleport("node", self.n, beta, topic, uniform_teleport)
 
-    def _hot_sources(self, links: DataFrame) -> DataFrame | None:
-        """``src, _pieces`` for sources with more than their share of links, or None."""
-        if self.parts <= 1:
-            return None
-        degrees = cache(links.groupBy("src").agg(F.count(F.lit(1)).alias("_deg")))
-        total, top = degrees.agg(F.sum("_deg"), F.max("_deg")).first()
-        share = max(1, -(-(total or 0) // self.parts))
-        if (top or 0) <= share:
-            degrees.unpersist(blocking=False)
-            return None
-        # At most ``parts`` sources can each hold more than 1/parts of the links.
-        hot = cut_lineage(degrees.where(F.col("_deg") > share).select(
-            "src", F.least(F.lit(self.parts), F.ceil(F.col("_deg") / share)).cast("int").alias("_pieces")))
-        degrees.unpersist(blocking=False)
-        return hot
-
     def start(self) -> DataFrame:
         return self.nodes.select("node", (F.lit(1.0) / F.lit(self.n)).alias("rank"))
 
     def step(self, rank: DataFrame) -> DataFrame:
-        if self.hot is None:
-            # The rank vector arrives hash-partitioned by node from the previous
-            # round's aggregation, matching the cached edges' partitioning by
-            # source, so the hash join reads both sides in place: no shuffle of
-            # the edges and no broadcast of a vector that grows with the graph.
-            joined = self.edges.join(rank.hint("shuffle_hash"), self.edges["src"] == rank["node"])
-        else:
-            pieces = rank.join(F.broadcast(self.hot.withColumnRenamed("src", "node")), "node", "left")
-            copies = pieces.select(
-                "node", "rank",
-                F.explode(F.sequence(F.lit(0), F.coalesce(F.col("_pieces"), F.lit(1)) - 1)).alias("_rsalt"))
-            copies = copies.repartition(self.parts, "node", "_rsalt")
-            joined = self.edges.join(copies.hint("shuffle_hash"),
-                                     (self.edges["src"] == copies["node"]) & (self.edges["_salt"] == copies["_rsalt"]))
-        summed = joined.groupBy(F.col("dst").alias("node")).agg(F.sum(F.col("weight") * F.col("rank")).alias("_s"))
+        given = F.sum(F.col("weight") * F.col("rank")).alias("_s")
+        summed = self.links.carry(rank).groupBy(F.col("dst").alias("node")).agg(given)
         return summed.select("node", (F.lit(self.beta) * F.col("_s") + self.teleport).alias("rank"))
 
     def release(self) -> None:
-        self.edges.unpersist(blocking=False)
+        self.links.release()
 
 
 def pagerank(edges: DataFrame, nodes: DataFrame | None = None, beta: float = 1.0,
@@ -311,32 +267,31 @@ def pagerank_until_converged(edges: DataFrame, nodes: DataFrame | None = None, b
 
 # --------------------------------------------------------- reachability ----
 
-def reach(edges: DataFrame, seeds: DataFrame, max_depth: int | None = None, by: str | None = None) -> DataFrame:
-    """``[by,] node, depth``: nodes reachable from the seeds by 1 or more edges, seeds excluded.
-
-    ``edges`` are ``src, dst`` pairs and ``seeds`` a ``node`` frame (with a
-    ``by`` column to search from each seed separately, e.g. ``seed``).
-    depth is the least number of edges; the search stops when a round
-    reaches nothing new, or after ``max_depth`` rounds.
+def _search(edges: DataFrame, seeds: DataFrame, max_depth: int | None, keys: list[str],
+            parents: bool = False) -> tuple[DataFrame, list[DataFrame]]:
+    """The distinct seeds, and what each round of a breadth-first search reaches first.
 
     Each round expands only the newest frontier and removes what was
     reached before; the new frontier is checkpointed, so every later plan
-    starts from materialised frontiers and the lineage never grows.
+    starts from materialised frontiers and the lineage never grows.  With
+    ``parents`` each node has a ``parent``, one node of the round before that
+    links to it.
     """
-    keys = [by] if by else []
-    links = cache(edges.select("src", "dst").distinct().repartition(default_parallelism(edges.sparkSession), "src"))
+    links = OutLinks(edges.select("src", "dst").distinct())
     start = cut_lineage(seeds.select(*keys, "node").distinct())
     reached = [start]
     found: list[DataFrame] = []
     frontier = start
-    depth = 0
-    while max_depth is None or depth < max_depth:
-        depth += 1
+    while max_depth is None or len(found) < max_depth:
         visited = reached[0]
         for part in reached[1:]:
             visited = visited.unionByName(part)
-        step = frontier.join(links, frontier["node"] == links["src"]).select(*keys, F.col("dst").alias("node")).distinct()
-        fresh = cut_lineage(step.join(visited, [*keys, "node"], "left_anti").withColumn("depth", F.lit(depth)))
+        step = links.carry(frontier, every_node=False)
+        if parents:
+            step = step.groupBy(*keys, F.col("dst").alias("node")).agg(F.min("src").alias("parent"))
+        else:
+            step = step.select(*keys, F.col("dst").alias("node")).distinct()
+        fresh = cut_lineage(step.join(visited, [*keys, "node"], "left_anti").withColumn("depth", F.lit(len(found) + 1)))
         if fresh.isEmpty():
             break
         found.append(fresh)
@@ -344,10 +299,42 @@ def reach(edges: DataFrame, seeds: DataFrame, max_depth: int | None = None, by:
         reached.append(frontier)
         if len(reached) > MERGE_FRONTIERS:
             reached = [cut_lineage(visited.unionByName(frontier))]
-    links.unpersist(blocking=False)
+    links.release()
+    return start, found
+
+
+def reach(edges: DataFrame, seeds: DataFrame, max_depth: int | None = None, by: str | None = None) -> DataFrame:
+    """``[by,] node, depth``: nodes reachable from the seeds by 1 or more edges, seeds excluded.
+
+    ``edges`` are ``src, dst`` pairs and ``seeds`` a ``node`` frame (with a
+    ``by`` column to search from each seed separately, e.g. ``seed``).
+    depth is the least number of edges; the search stops when a round
+    reaches nothing new, or after ``max_depth`` rounds.
+    """
+    keys = [by] if by else []
+    start, found = _search(edges, seeds, max_depth, keys)
     if not found:
         return start.where(F.lit(False)).select(*keys, "node", F.lit(0).alias("depth"))
     out = found[0]
     for part in found[1:]:
         out = out.unionByName(part)
     return out.select(*keys, "node", F.col("depth").cast("int"))
+
+
+def shortest_paths(edges: DataFrame, seeds: DataFrame) -> DataFrame:
+    """``node, depth, path``: one of the shortest paths from a seed to every node ``reach`` finds.
+
+    ``path`` starts with the seed and ends with the node.  The search keeps
+    one parent per node, so no path travels along an edge; afterwards the
+    paths of each round are made from those of the round before.
+    """
+    start, found = _search(edges, seeds, None, [], parents=True)
+    paths = start.select("node", F.array("node").alias("path"))
+    out = start.where(F.lit(False)).select("node", F.lit(0).alias("depth"), F.array("node").alias("path"))
+    for layer in found:
+        before = paths.select(F.col("node").alias("parent"), F.col("path").alias("_before"))
+        path = F.array_append("_before", F.col("node")).alias("path")
+        layer = cut_lineage(layer.join(before, "parent").select("node", "depth", path))
+        out = out.unionByName(layer)
+        paths = layer.select("node", "path")
+    return out

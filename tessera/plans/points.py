@@ -81,6 +81,12 @@ def kmeans_cost(spark: SparkSession, data_dir: str, k: int = K, rounds: int = RO
     )
 
 
+def kmeans_choose_k(spark: SparkSession, data_dir: str, max_k: int = 8, rounds: int = ROUNDS) -> DataFrame:
+    """The cost of k-means for each number of clusters from 1 to ``max_k``, to choose one by."""
+    points = _points(spark, data_dir)
+    return clustering.costs(points, clustering.kmeans_each(points, range(1, max_k + 1), rounds))
+
+
 def _stable(spark: SparkSession, data_dir: str, k: int) -> clustering.KMeansResult:
     return clustering.kmeans(_points(spark, data_dir), k, MAX_ROUNDS, tolerance=STABLE_TOLERANCE)
 

@@ -86,6 +86,13 @@ def route_reach_depth(spark: SparkSession, data_dir: str, seeds: Sequence[str] =
     return graph.reach(edges, _seed_frame(spark, seeds)).select(F.col("node").alias("airport"), "depth")
 
 
+def route_itineraries(spark: SparkSession, data_dir: str, seeds: Sequence[str] = TORONTO) -> DataFrame:
+    """For every airport reachable from the seeds, one itinerary with the fewest flights."""
+    edges = route_edges(_routes(spark, data_dir))
+    return graph.shortest_paths(edges, _seed_frame(spark, seeds)).select(
+        F.col("node").alias("airport"), F.col("depth").cast("int").alias("flights"), "path")
+
+
 def route_reach_count(spark: SparkSession, data_dir: str, seeds: Sequence[str] = TORONTO,
                       max_transfers: int = 5) -> DataFrame:
     """For k = 0 .. max_transfers: how many airports the seeds reach within k + 1 flights."""

@@ -195,9 +195,9 @@ def test_hot_source_is_split_without_changing_ranks(spark):
     pairs = [(0, d) for d in range(1, 60)] + [(d, (d * 7) % 60) for d in range(1, 60)] + [(5, 0), (9, 0)]
     edges = graph.transition_weights(spark.createDataFrame(pairs, "src bigint, dst bigint"))
     split = graph.RankIteration(edges, graph.all_nodes(edges), 0.8, None, True, partitions=8)
-    assert split.hot is not None and split.hot.count() == 1
+    assert split.links.hot is not None and split.links.hot.count() == 1
     whole = graph.RankIteration(edges, graph.all_nodes(edges), 0.8, None, True, partitions=1)
-    assert whole.hot is None
+    assert whole.links.hot is None
     a, b = split.start(), whole.start()
     for _ in range(5):
         a, b = split.step(a), whole.step(b)
