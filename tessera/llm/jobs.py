@@ -5,7 +5,20 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessera.llm import content_dedup, licences, ngram_join, packing, personal_data, pieces, quality_classifier, quality_rules, toxicity
+from tessera.llm import (
+    alignment,
+    content_dedup,
+    licences,
+    neighbours,
+    ngram_join,
+    packing,
+    personal_data,
+    pieces,
+    quality_classifier,
+    quality_rules,
+    toxicity,
+    whitening,
+)
 from tessera.llm.tokens import vocabulary_path
 from tessera.session import read_table
 
@@ -71,3 +84,20 @@ def licence_notices(spark: SparkSession, data_dir: str) -> DataFrame:
     """Licence notices in every document, line by line."""
     documents = read_table(spark, data_dir, "documents")
     return licences.find_licences(documents, licences.fit(documents))
+
+
+def aligned_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How the tokens of a byte-level and a SentencePiece vocabulary align in every document."""
+    documents = read_table(spark, data_dir, "documents")
+    return alignment.align(documents, vocabulary_path("byte_bpe_50k.tiktoken"), vocabulary_path("piece_bpe_32k.model"))
+
+
+def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten nearest other vectors of every hundredth one."""
+    embeddings = read_table(spark, data_dir, "embeddings")
+    return neighbours.nearest_neighbours(embeddings, F.col("vec_id") % 100 == 0, queries_share=0.01)
+
+
+def whitened_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The four strongest whitened components of every vector."""
+    return whitening.whiten(read_table(spark, data_dir, "embeddings"))

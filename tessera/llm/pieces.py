@@ -160,9 +160,10 @@ def encode(docs: DataFrame, model_file: str) -> DataFrame:
     def make():
         model = PieceModel(serialized)
 
-        def rows(texts: list[str]) -> list[tuple]:
-            return [(ids, model.decode(ids) == text) for text, ids in zip(texts, model.encode_batch(texts), strict=True)]
+        def columns(texts: list[str]) -> tuple[list, list]:
+            ids = model.encode_batch(texts)
+            return ids, [model.decode(found) == text for text, found in zip(texts, ids, strict=True)]
 
-        return rows
+        return columns
 
     return map_texts(docs, "doc_id", "text", make, "ids array<int>, restored boolean", batched=True)

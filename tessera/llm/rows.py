@@ -4,7 +4,9 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterator
 
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
@@ -12,6 +14,19 @@ from pyspark.sql.types import StructField, StructType, _parse_datatype_string
 
 from tessera.session import ship_package
 
+#: Text that a task holds in Python at once, in bytes; a longer text comes alone.
+TOGETHER = 1 << 21
+
+
+def cut_by_size(batches: Iterator[pa.RecordBatch], column: int, limit: int = TOGETHER) -> Iterator[pa.RecordBatch]:
+    """The same rows in batches whose texts (or binary values) add up to about ``limit`` bytes."""
+    for batch in batches:
+        sizes = pc.fill_null(pc.binary_length(batch.column(column)), 0).to_numpy(zero_copy_only=False)
+        block = np.cumsum(sizes, dtype=np.int64) // limit
+        cuts = [0, *(np.flatnonzero(np.diff(block)) + 1).tolist(), batch.num_rows]
+        for start, end in zip(cuts, cuts[1:], strict=False):
+            yield batch.slice(start, end - start)
+
 
 def map_texts(
     docs: DataFrame, id_col: str, text_col: str, make: Callable[[], Callable], fields: str, batched: bool = False
@@ -19,8 +34,9 @@ def map_texts(
     """One row per document: ``doc_id`` and the values that a function gives for its text.
 
     ``make`` runs once per task and returns that function; ``fields`` is the
-    DDL of its values.  A ``batched`` function takes and returns lists.  A null text is read as empty.  The id keeps its type,
-    and null or repeated ids pass through.
+    DDL of its values.  A ``batched`` function takes a list of texts and
+    returns a list or an Arrow array for each field.  A null text is read as
+    empty.  The id keeps its type, and null or repeated ids pass through.
     """
     values = _parse_datatype_string(fields)
     schema = StructType([StructField("doc_id", docs.schema[id_col].dataType), *values.fields])
@@ -29,11 +45,13 @@ def map_texts(
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         function = make()
-        for batch in batches:
+        for batch in cut_by_size(batches, 1):
             texts = [text or "" for text in batch.column(1).to_pylist()]
-            found = function(texts) if batched else [function(text) for text in texts]
-            columns = zip(*found, strict=True) if found else [[] for _ in names]
-            arrays = [pa.array(list(c), t) for c, t in zip(columns, types, strict=True)]
+            if batched:
+                columns = function(texts)
+            else:
+                columns = zip(*map(function, texts), strict=True) if texts else [[] for _ in names]
+            arrays = [c if isinstance(c, pa.Array) else pa.array(list(c), t) for c, t in zip(columns, types, strict=True)]
             yield pa.RecordBatch.from_arrays([batch.column(0), *arrays], names=["doc_id", *names])
 
     ship_package(docs.sparkSession)

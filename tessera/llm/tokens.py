@@ -43,3 +43,11 @@ class Encoder:
 
     def encode(self, text: str) -> np.ndarray:
         return np.array(self._encoding.encode(text, allowed_special="all"), dtype="<u4")
+
+    def encode_plain(self, text: str) -> list[int]:
+        """Ids of a text in which special tokens are plain text."""
+        return self._encoding.encode_ordinary(text)
+
+    def token_bytes(self) -> list[bytes]:
+        """What each id stands for, special tokens aside."""
+        return [self._encoding.decode_single_token_bytes(i) for i in range(self._encoding.n_vocab - len(SPECIAL))]
