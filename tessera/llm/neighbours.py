@@ -33,15 +33,18 @@ QUERY_PART = 2_000
 BLOCK = 16
 #: How many deviations a partial distance may lie below its expectation before it counts as proof.
 CAUTION = 2.1
+#: Share of the neighbours in the fitting sample that the probed lists must hold.
+SAMPLE_RECALL = 0.97
 
 
 @dataclass(frozen=True)
 class Lists:
-    """Centres of the lists, in how many parts each is dealt, and the rotation."""
+    """Centres of the lists, in how many parts each is dealt, how many a query probes, and the rotation."""
 
     centres: np.ndarray
     parts: np.ndarray
     query_parts: np.ndarray
+    probes: int
     rotation: np.ndarray
 
     def nearest(self, vectors: np.ndarray, count: int) -> np.ndarray:
@@ -52,12 +55,28 @@ class Lists:
         return np.argpartition(distances, count - 1, axis=1)[:, :count]
 
 
-def fit(vectors: DataFrame, length: int, queries_share: float, max_lists: int = 4096, rows_per_list: int = 32,
+def _needed_probes(points: np.ndarray, member: np.ndarray, centres: np.ndarray, count: int, asked: int = 500) -> int:
+    """How many lists hold most of the ``count`` nearest points of a point.
+
+    Measured among the sampled points, whose neighbours lie farther off than
+    those among all vectors, so that the lists hold even more of the latter.
+    """
+    queries = points[:asked]
+    distances = (points**2).sum(axis=1) - 2 * queries @ points.T
+    distances[np.arange(len(queries)), np.arange(len(queries))] = np.inf
+    near = np.argsort(distances, axis=1)[:, :count]
+    order = np.argsort((centres**2).sum(axis=1) - 2 * queries @ centres.T, axis=1)
+    place = np.argsort(order, axis=1)
+    return 1 + int(np.quantile(np.take_along_axis(place, member[near], axis=1), SAMPLE_RECALL, method="higher"))
+
+
+def fit(vectors: DataFrame, length: int, queries_share: float, count: int, max_lists: int = 4096, rows_per_list: int = 32,
         rounds: int = 8) -> Lists:
     """Centres fitted by k-means on a sample of ``rows_per_list`` rows for each list.
 
     There are about as many lists as the square root of the number of vectors,
-    ``max_lists`` at most, which bounds the sample.
+    ``max_lists`` at most, which bounds the sample.  The number of lists that a
+    query probes follows from how scattered the neighbours of the sampled rows are.
     """
     total = vectors.count()
     lists = max(1, min(max_lists, round(sqrt(total))))
@@ -81,7 +100,8 @@ def fit(vectors: DataFrame, length: int, queries_share: float, max_lists: int =
     rows = np.maximum(1, sizes) * (total / len(points))
     rotation, _ = np.linalg.qr(generator.standard_normal((length, length)))
     query_parts = np.ceil(rows * queries_share / QUERY_PART).astype(np.int64)
-    return Lists(centres, np.ceil(rows / LIST_PART).astype(np.int64), query_parts, rotation)
+    probes = _needed_probes(points, member, centres, count)
+    return Lists(centres, np.ceil(rows / LIST_PART).astype(np.int64), query_parts, probes, rotation)
 
 
 def scan(candidates: np.ndarray, query: np.ndarray, count: int) -> np.ndarray:
@@ -105,7 +125,7 @@ def scan(candidates: np.ndarray, query: np.ndarray, count: int) -> np.ndarray:
     return alive
 
 
-def _searched(candidates: DataFrame, queries: DataFrame, lists: Lists, length: int, count: int, probes: int) -> DataFrame:
+def _searched(candidates: DataFrame, queries: DataFrame, lists: Lists, length: int, count: int) -> DataFrame:
     """``query`` (its number), ``vec_id`` and ``score`` of the nearest in each part of each probed list."""
 
     def members(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -121,7 +141,7 @@ def _searched(candidates: DataFrame, queries: DataFrame, lists: Lists, length: i
 
     def probing(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = lists.nearest(matrix(batch.column(1), length).astype(np.float64), probes)
+            found = lists.nearest(matrix(batch.column(1), length).astype(np.float64), lists.probes)
             row, near = np.repeat(np.arange(len(found)), found.shape[1]), found.ravel()
             copies = lists.parts[near]
             place = np.repeat(np.arange(len(near)), copies)
@@ -160,8 +180,7 @@ def _searched(candidates: DataFrame, queries: DataFrame, lists: Lists, length: i
     return held.cogroup(asked).applyInArrow(search, "query long, vec_id long, score double")
 
 
-def nearest_neighbours(embeddings: DataFrame, is_query: Column, queries_share: float, count: int = 10,
-                       probes: int = 32) -> DataFrame:
+def nearest_neighbours(embeddings: DataFrame, is_query: Column, queries_share: float, count: int = 10) -> DataFrame:
     """The ``count`` nearest other rows of each query row of ``vec_id, embedding`` that a search finds.
 
     ``is_query`` marks the queries and ``queries_share`` is about their share
@@ -184,14 +203,14 @@ def nearest_neighbours(embeddings: DataFrame, is_query: Column, queries_share: f
         # Two hashes of 64 bits stand for the vector.
         F.xxhash64("embedding").alias("_one"), F.xxhash64(F.lit(1), "embedding").alias("_other"),
     )
-    lists = fit(vectors, length, queries_share)
+    lists = fit(vectors, length, queries_share, count)
 
     # One more than asked for, since a query may meet itself.
     first = F.row_number().over(Window.partitionBy(*same).orderBy("vec_id"))
     candidates = vectors.select("vec_id", "vector", *same).withColumn("_n", first).filter(F.col("_n") <= count + 1)
     asking = vectors.filter("_asks").select(F.col("vec_id").alias("query_id"), "vector", *same)
     distinct = asking.groupBy(*same).agg(F.min("query_id").alias("query"), F.first("vector").alias("vector"))
-    found = _searched(candidates, distinct, lists, length, count + 1, probes)
+    found = _searched(candidates, distinct, lists, length, count + 1)
 
     best = Window.partitionBy("query").orderBy("score", "vec_id")
     top = found.withColumn("_n", F.row_number().over(best)).filter(F.col("_n") <= count + 1)
