@@ -18,6 +18,8 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tessera.session import new_work_dir, write_and_read
+
 #: Usual wordings of the notices, by licence family.
 TEMPLATES = {
     "apache": ["licensed under the apache license version 2.0"],
@@ -48,7 +50,10 @@ def fit(docs: DataFrame, background_rows: int = 500) -> PipelineModel:
     rows = [(float(FAMILIES.index(f)), t, 20.0) for f, texts in TEMPLATES.items() for t in texts]
     shared = ["the license of this", "version 2.0", "licensed", "under the terms", "permission is granted", "general public"]
     rows += [(float(FAMILIES.index(UNKNOWN)), t, 5.0) for t in shared]
-    sample = docs.filter("text is not null").orderBy(F.xxhash64("doc_id"), "doc_id").limit(background_rows)
+    # Picked by id alone, so that no texts are sorted, and written, so that they are picked once.
+    picked = docs.select("doc_id").orderBy(F.xxhash64("doc_id"), "doc_id").limit(background_rows).distinct()
+    sample = docs.filter("text is not null").join(F.broadcast(picked), "doc_id", "left_semi").select("doc_id", "text")
+    sample = write_and_read(sample, new_work_dir(spark, "licence-background"))
     outside = "filter(lines, (x, i) -> NOT exists(runs, r -> i BETWEEN r.line AND r.stop))"
     plain = _with_runs(sample).select(F.explode_outer(F.expr(outside)).alias("paragraph")).filter("paragraph not ilike '%licen%'")
     other = plain.select(F.lit(float(FAMILIES.index(UNKNOWN))).alias("label"), "paragraph", F.lit(1.0).alias("weight"))
