@@ -10,6 +10,7 @@ best-scoring neighbours of every word.
 
 from __future__ import annotations
 
+import heapq
 import re
 from collections import defaultdict
 
@@ -24,6 +25,8 @@ _WORD = re.compile(f"{_SPACE}*[^{_SPACE}]+|{_SPACE}+")
 _BASE = np.uint64(0x9E3779B97F4A7C15)
 #: What an unknown character costs beyond the worst piece.
 UNKNOWN_PENALTY = 10.0
+#: Words with more characters are merged one by one from a heap, as each step of a batch reads whole words.
+LONG_WORD = 64
 
 
 class PieceModel:
@@ -56,6 +59,7 @@ class PieceModel:
         keys, ids = (np.concatenate(part) for part in zip(*self._tables.values(), strict=True))
         order = np.argsort(keys)
         self._all = keys[order], ids[order]
+        self._id_of = {self.pieces[i]: i for i in usable}
         self._known: dict[str, list[int]] = {}
 
     @staticmethod
@@ -126,6 +130,37 @@ class PieceModel:
                 cuts = cuts[np.arange(cuts.shape[1]) != gone[:, None]].reshape(len(rows), -1)
         return found
 
+    def _merge_long(self, word: str) -> list[int]:
+        """Piece ids of one word by a model of merges, in near-linear time."""
+        parts: list[str | None] = list(word)
+        before, after = list(range(-1, len(word) - 1)), list(range(1, len(word) + 1))
+        heap: list[tuple[float, int, str]] = []
+
+        def offer(left: int) -> None:
+            if left >= 0 and after[left] < len(parts):
+                joint = parts[left] + parts[after[left]]
+                if joint in self._id_of:
+                    heapq.heappush(heap, (-self._scores[self._id_of[joint]], left, joint))
+
+        for left in range(len(word) - 1):
+            offer(left)
+        while heap:
+            _, left, joint = heapq.heappop(heap)
+            right = after[left]
+            # An offer is stale once either side has been merged with something else.
+            if parts[left] is None or right >= len(parts) or parts[left] + parts[right] != joint:
+                continue
+            parts[left], parts[right] = joint, None
+            after[left] = after[right]
+            if after[right] < len(parts):
+                before[after[right]] = left
+            offer(left)
+            offer(before[left])
+        ids = []
+        for part in filter(None, parts):
+            ids += [self._id_of[part]] if part in self._id_of else self._raw(part)
+        return ids
+
     def _raw(self, character: str) -> list[int]:
         return [self._bytes[b] for b in character.encode("utf-8", "replace")]
 
@@ -136,8 +171,11 @@ class PieceModel:
         by_length = defaultdict(list)
         for word in {w for words in split for w in words}.difference(self._known):
             by_length[len(word)].append(word)
-        for words in by_length.values():
-            self._known.update(zip(words, (self._merge if self._merges else self._segment)(words), strict=True))
+        for length, words in by_length.items():
+            if self._merges and length > LONG_WORD:
+                self._known.update((word, self._merge_long(word)) for word in words)
+            else:
+                self._known.update(zip(words, (self._merge if self._merges else self._segment)(words), strict=True))
         return [[i for word in words for i in self._known[word]] for words in split]
 
     def decode(self, ids: list[int]) -> str:
