@@ -30,6 +30,10 @@ from tessera.session import new_work_dir, ship_package, write_and_read
 #: The most frequent pairs are sent to every task, at most so many (17 bytes each); the others are joined.
 MAX_SENT_PAIRS = 1_000_000
 
+#: Bytes of text, and links, that a task works on at once; a longer text comes alone.
+TEXT_TOGETHER = 1 << 19
+LINKS_TOGETHER = 1 << 18
+
 _ENDS = np.int64(1 << 32)  # a document of a batch and an end in it make one key
 
 
@@ -120,7 +124,7 @@ def _aligned(docs: DataFrame, vocabulary: str, model_file: str) -> DataFrame:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         aligner, row = Aligner(Encoder.shared(name), model), TaskContext.get().partitionId() << 40
-        for batch in cut_by_size(batches, 1):
+        for batch in cut_by_size(batches, 1, TEXT_TOGETHER):
             found = aligner.align(batch.column(1).to_pylist())
             rows = pa.array(np.arange(row, row + batch.num_rows))
             row += batch.num_rows
@@ -136,7 +140,7 @@ def pair_counts(aligned: DataFrame) -> DataFrame:
     """``a, b, count, best``: the links of each pair of ids, and whether no other a has more with this b."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in cut_by_size(batches, 0, LINKS_TOGETHER):
             pairs = pa.table({"a": batch.column(0).flatten(), "b": batch.column(1).flatten()})
             counted = pairs.group_by(["a", "b"], use_threads=False).aggregate([([], "count_all")])
             yield from counted.select(["a", "b", "count_all"]).rename_columns(["a", "b", "count"]).to_batches()
@@ -184,7 +188,7 @@ def align(docs: DataFrame, vocabulary: str, model_file: str, max_sent: int = MAX
         return at, known[at] == keys if len(known) else np.zeros(len(keys), bool)
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in cut_by_size(batches, linked, LINKS_TOGETHER):
             keys, starts = _keys(batch)
             at, found = places(keys)
             sums = []
@@ -195,6 +199,7 @@ def align(docs: DataFrame, vocabulary: str, model_file: str, max_sent: int = MAX
             kept = [batch.column(c) for c in ("doc_id", "row", "n_a", "n_b", "n_groups", "groups_sha256")]
             yield pa.RecordBatch.from_arrays([*kept, *sums], names=scored_columns)
 
+    linked = aligned.columns.index("linked_a")
     scored_columns = ["doc_id", "row", "n_a", "n_b", "n_groups", "groups_sha256", "n_best", "count_sum"]
     id_type = docs.schema["doc_id"].dataType.simpleString()
     scored = aligned.mapInArrow(
@@ -203,7 +208,7 @@ def align(docs: DataFrame, vocabulary: str, model_file: str, max_sent: int = MAX
     if total > max_sent:
 
         def others(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in batches:
+            for batch in cut_by_size(batches, 1, LINKS_TOGETHER):
                 keys, starts = _keys(batch)
                 rest = ~places(keys)[1]
                 rows = np.repeat(batch.column("row").to_numpy(), np.diff(starts))

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tessera.llm.features import Featuriser
-from tessera.llm.rows import map_texts
+from tessera.llm.rows import cut_by_size, map_texts
 from tessera.session import ship_package
 
 
@@ -44,6 +44,16 @@ def sigmoid(margin: float) -> float:
     return float(1.0 / (1.0 + np.exp(-np.clip(margin, -35.0, 35.0))))
 
 
+def _views(features: pa.ChunkedArray) -> list[np.ndarray]:
+    """The feature numbers of each text as views of the Arrow buffers, without a copy."""
+    views = []
+    for chunk in features.chunks:
+        ends = np.frombuffer(chunk.buffers()[1], np.int32)[chunk.offset : chunk.offset + len(chunk) + 1] // 4
+        numbers = np.frombuffer(chunk.buffers()[2] or b"", dtype="<i4")
+        views += [numbers[start:end] for start, end in zip(ends, ends[1:], strict=False)]
+    return views
+
+
 def labelled_sample(
     docs: DataFrame, labels: DataFrame, label_col: str, featurise: Featuriser, rows_per_class: int
 ) -> Sample:
@@ -63,12 +73,13 @@ def labelled_sample(
     texts = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in cut_by_size(batches, text_column):
             found = [featurise(t or "").astype("<i4").tobytes() for t in batch.column("text").to_pylist()]
             yield pa.RecordBatch.from_arrays(
                 [batch.column("doc_id"), batch.column("label"), pa.array(found, pa.binary())], ["doc_id", "label", "features"]
             )
 
+    text_column = texts.columns.index("text")
     ship_package(docs.sparkSession)
     schema = f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, label int, features binary"
     table = texts.mapInArrow(run, schema).toArrow().sort_by("doc_id")
@@ -76,7 +87,7 @@ def labelled_sample(
     found = {c: max(1, int((y == c).sum())) for c in (0, 1)}
     mean = sum(totals.values()) / max(1, len(y))
     weights = np.array([totals[int(c)] / found[int(c)] / mean for c in y])
-    return Sample([np.frombuffer(b.as_py(), dtype="<i4") for b in table["features"]], y, weights)
+    return Sample(_views(table["features"]), y, weights)
 
 
 def fit_logistic(

@@ -19,9 +19,11 @@ TOGETHER = 1 << 21
 
 
 def cut_by_size(batches: Iterator[pa.RecordBatch], column: int, limit: int = TOGETHER) -> Iterator[pa.RecordBatch]:
-    """The same rows in batches whose texts (or binary values) add up to about ``limit`` bytes."""
+    """The same rows in batches whose texts add up to about ``limit`` bytes, or lists to so many entries."""
     for batch in batches:
-        sizes = pc.fill_null(pc.binary_length(batch.column(column)), 0).to_numpy(zero_copy_only=False)
+        values = batch.column(column)
+        length = pc.list_value_length if pa.types.is_list(values.type) else pc.binary_length
+        sizes = pc.fill_null(length(values), 0).to_numpy(zero_copy_only=False)
         block = np.cumsum(sizes, dtype=np.int64) // limit
         cuts = [0, *(np.flatnonzero(np.diff(block)) + 1).tolist(), batch.num_rows]
         for start, end in zip(cuts, cuts[1:], strict=False):
