@@ -18,27 +18,41 @@ from __future__ import annotations
 import os
 import shlex
 import sys
+import tempfile
+import uuid
 
+from pyspark import SparkFiles
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-import tessera
+from tessera.operators import programs
 from tessera.operators import text as text_ops
-from tessera.session import default_parallelism, is_local_path, local_path, new_work_dir
-from tessera.sources.text_files import write_delimited, write_lines
+from tessera.session import default_parallelism
 
+PROGRAM_ENV = {"PYTHONIOENCODING": "utf-8", "LC_ALL": "C.UTF-8"}
 KEY_VALUE = r"^(.*)\t([^\t]*)$"
 
 
-def program_command(module: str, *args: str) -> str:
-    """Command line that runs ``module`` of this package with the current interpreter."""
-    return shlex.join([sys.executable, "-m", module, *args])
+def send_file(spark: SparkSession, path: str) -> str:
+    """Send a file of this machine to every executor; returns the path that commands find it under."""
+    spark.sparkContext.addFile(path)
+    # Executors keep sent files in the folder that their commands start in.
+    root = SparkFiles.getRootDirectory() if spark.sparkContext.master.startswith("local") else "."
+    return os.path.join(root, os.path.basename(path))
 
 
-def program_env() -> dict[str, str]:
-    """Environment for the programs: only what they need to import this package."""
-    package_root = os.path.dirname(os.path.dirname(os.path.abspath(tessera.__file__)))
-    return {"PYTHONPATH": package_root, "PYTHONIOENCODING": "utf-8", "LC_ALL": "C.UTF-8"}
+def program_command(spark: SparkSession, program: str, *args: str) -> str:
+    """Command line that runs a program of ``operators/programs`` on any executor."""
+    source = os.path.join(os.path.dirname(programs.__file__), f"{program}.py")
+    return shlex.join([sys.executable, send_file(spark, source), *args])
+
+
+def _send_lines(spark: SparkSession, rows: DataFrame, name: str) -> str:
+    """Send the tab-separated rows of a small table to every executor."""
+    path = os.path.join(tempfile.mkdtemp(prefix="tessera-lookup-"), f"{name}-{uuid.uuid4().hex[:12]}.tsv")
+    with open(path, "w", encoding="utf-8") as file:
+        file.writelines("\t".join(row) + "\n" for row in rows.toLocalIterator())
+    return send_file(spark, path)
 
 
 def _lines_frame(spark: SparkSession, rdd) -> DataFrame:
@@ -60,7 +74,7 @@ def pipe_map_reduce(lines: DataFrame, mapper: str, reducer: str, text_col: str =
     Null lines are not sent to the mapper.  ``value`` is returned as text.
     """
     spark = lines.sparkSession
-    env = env if env is not None else program_env()
+    env = env if env is not None else PROGRAM_ENV
     parts = num_partitions or default_parallelism(spark)
     source = lines.where(F.col(text_col).isNotNull()).select(text_col).rdd.map(lambda r: r[0])
     mapped = _lines_frame(spark, source.pipe(mapper, env=env, checkCode=True))
@@ -79,18 +93,14 @@ def piped_lemma_count(lines: DataFrame, tags: DataFrame, lexicon: DataFrame, sto
                       text_col: str = "text", num_partitions: int | None = None) -> DataFrame:
     """Lemma counts computed by the package's mapper and reducer programs, sorted by lemma.
 
-    The stop list and the word-to-lemma table (bounded by the lookup tables,
-    not by the corpus) are written by Spark to a fresh folder that the
-    programs read; it must be a folder every executor mounts.
+    Spark sends the programs to the executors, together with the stop list and
+    the word-to-lemma table, which are bounded by the lookup tables, not by the
+    corpus; no folder needs to be shared.
     """
     spark = lines.sparkSession
-    work = new_work_dir(spark, "piped_lemmas")
-    if not is_local_path(work):
-        raise RuntimeError("the mapper program needs its lookup folder on a mounted file system")
-    stop_dir, lemma_dir = f"{work}/stopwords", f"{work}/lemmas"
-    write_lines(stopwords.select("word"), stop_dir)
-    write_delimited(text_ops.lemma_map(tags, lexicon), lemma_dir)
-    mapper = program_command("tessera.operators.programs.lemma_mapper", local_path(stop_dir), local_path(lemma_dir))
-    reducer = program_command("tessera.operators.programs.count_reducer")
+    stop = _send_lines(spark, stopwords.select("word"), "stopwords")
+    lemmas = _send_lines(spark, text_ops.lemma_map(tags, lexicon), "lemmas")
+    mapper = program_command(spark, "lemma_mapper", stop, lemmas)
+    reducer = program_command(spark, "count_reducer")
     out = pipe_map_reduce(lines, mapper, reducer, text_col, num_partitions)
     return out.select(F.col("key").alias("lemma"), F.col("value").cast("bigint").alias("n")).orderBy("lemma")

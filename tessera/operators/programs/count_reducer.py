@@ -1,6 +1,6 @@
 """Reducer program: add up ``key<TAB>count`` lines whose equal keys are adjacent.
 
-Usage: ``python -m tessera.operators.programs.count_reducer``
+Usage: ``python count_reducer.py``
 
 Prints one ``key<TAB>total`` line per run of equal keys.  It serves both as
 the map-side combiner and as the final reducer.  A malformed line makes the

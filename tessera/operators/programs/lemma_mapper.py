@@ -1,8 +1,8 @@
 """Mapper program: read text lines on stdin, print ``lemma<TAB>1`` per kept letter token.
 
-Usage: ``python -m tessera.operators.programs.lemma_mapper STOPWORD_DIR LEMMA_DIR``
+Usage: ``python lemma_mapper.py STOPWORDS LEMMAS``
 
-Both folders hold text files: one stop word per line, and ``word<TAB>lemma``
+Both are text files: one stop word per line, and ``word<TAB>lemma``
 lines for the words whose lemma differs from the word.  A token is a
 maximal run of a-z in the lower-cased line; tokens under two letters and
 stop words are dropped; any other word without a lemma line is its own lemma.
@@ -10,26 +10,22 @@ stop words are dropped; any other word without a lemma line is its own lemma.
 
 from __future__ import annotations
 
-import os
 import re
 import sys
 
 LETTERS = re.compile(r"[a-z]+")
 
 
-def _lines(folder: str):
-    for name in sorted(os.listdir(folder)):
-        if name.startswith(("_", ".")):
-            continue
-        with open(os.path.join(folder, name), encoding="utf-8") as fh:
-            for line in fh:
-                yield line.rstrip("\n")
+def _lines(path: str):
+    with open(path, encoding="utf-8") as fh:
+        for line in fh:
+            yield line.rstrip("\n")
 
 
 def main(argv: list[str]) -> int:
-    stop_dir, lemma_dir = argv[1], argv[2]
-    stop = {w for w in _lines(stop_dir) if w}
-    lemmas = dict(line.split("\t", 1) for line in _lines(lemma_dir) if "\t" in line)
+    stop_path, lemma_path = argv[1], argv[2]
+    stop = {w for w in _lines(stop_path) if w}
+    lemmas = dict(line.split("\t", 1) for line in _lines(lemma_path) if "\t" in line)
     out = sys.stdout
     for raw in sys.stdin.buffer:
         text = raw.rstrip(b"\n").decode("utf-8", "replace").lower()

@@ -200,13 +200,14 @@ def word_count_upsert(spark: SparkSession, data_dir: str, cutoff: str = "2024-07
     """Write the counts of lines loaded before ``cutoff``, merge in the later lines' counts.
 
     The merge adds counts of words already present and inserts new words;
-    the merged table is left written (version 1 under ``path``) and returned.
+    the merged table is left written (``merged=1`` under ``path``) and returned.
     """
     lines = corpus(spark, data_dir)
     at = F.col("ingested_at") < F.lit(cutoff).cast("timestamp_ntz")
     table = UpsertTable(spark, path or new_work_dir(spark, "word_count_table"), ["word"], ["n"])
     table.merge(text.word_count(lines.where(at)), 0)
-    return table.merge(text.word_count(lines.where(~at)), 1)
+    table.merge(text.word_count(lines.where(~at)), 1)
+    return table.write_merged(1)
 
 
 def merge_word_counts(spark: SparkSession, data_dir: str) -> DataFrame:

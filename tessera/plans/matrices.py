@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tessera.operators import linalg, relational
 from tessera.session import default_parallelism, new_work_dir, read_table
-from tessera.sources.matrix import read_striped, write_striped
+from tessera.sources.matrix import read_stripe, read_striped, write_striped
 
 
 def _cells(spark: SparkSession, data_dir: str, tag: str) -> DataFrame:
@@ -67,9 +67,18 @@ def matrix_sum(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def vector_stripes(spark: SparkSession, data_dir: str, width: int = 3) -> DataFrame:
-    """Write the vector as stripes of ``width`` indices and read all stripes back."""
+    """Write the vector as stripes of ``width`` indices and read all stripes back.
+
+    First the last stripe is read alone, which opens no other, and compared
+    with the entries that belong in it.
+    """
     out = new_work_dir(spark, "vector_stripes")
-    write_striped(_vector(spark, data_dir), out, "i", width)
+    vector = _vector(spark, data_dir)
+    write_striped(vector, out, "i", width)
+    last = (vector.agg(F.max("i")).first()[0] or 0) // width
+    written = read_stripe(spark, out, last).count()
+    if written != vector.where(F.col("i") >= last * width).count():
+        raise RuntimeError(f"stripe {last} of {out} does not hold its entries")
     return read_striped(spark, out).select(F.col("stripe").cast("bigint"), "i", "v")
 
 

@@ -6,7 +6,6 @@ present, taken exactly as stored: case and trailing spaces matter.
 
 from __future__ import annotations
 
-import logging
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,8 +14,6 @@ from pyspark.sql import functions as F
 from tessera.operators import graph, relational
 from tessera.session import read_table
 
-log = logging.getLogger(__name__)
-
 # Seed airports of the reachability modes: modes 1 and 3 start from the
 # Toronto airports, modes 2 and 4 from the Polish ones; mode 4 runs to the
 # fixpoint, the others stop after k transfers.
@@ -67,16 +64,23 @@ def route_reach_fixpoint(spark: SparkSession, data_dir: str, seeds: Sequence[str
 def route_reach_mode(spark: SparkSession, data_dir: str, mode: int | None = None, k: int = 2) -> DataFrame:
     """``mode, airport``: reachability by mode number, 1-3 bounded by ``k`` transfers, 4 the fixpoint.
 
-    Without a mode all four are given.  The number of airports reached is logged.
+    Without a mode all four are given.  The number of airports that each mode
+    reaches is printed.  Modes that share their seeds share one search.
     """
     if mode is not None and mode not in MODE_SEEDS:
         raise ValueError(f"unknown mode {mode!r}; use 1, 2, 3 or 4")
+    modes = list(MODE_SEEDS) if mode is None else [mode]
+    edges = route_edges(_routes(spark, data_dir))
+    searches = {}
+    for seeds in {MODE_SEEDS[number] for number in modes}:
+        bounded = all(number != 4 for number in modes if MODE_SEEDS[number] == seeds)
+        searches[seeds] = graph.reach(edges, _seed_frame(spark, seeds), max_depth=k + 1 if bounded else None)
     found = []
-    for number in MODE_SEEDS if mode is None else [mode]:
-        seeds = MODE_SEEDS[number]
-        reached = route_reach_fixpoint(spark, data_dir, seeds) if number == 4 else route_reach_k(spark, data_dir, seeds, k)
-        log.info("mode %d reaches %d airports", number, reached.count())
-        found.append(reached.select(F.lit(number).alias("mode"), "airport"))
+    for number in modes:
+        reached = searches[MODE_SEEDS[number]]
+        reached = reached if number == 4 else reached.where(F.col("depth") <= k + 1)
+        print(f"mode {number} reaches {reached.count()} airports")
+        found.append(reached.select(F.lit(number).alias("mode"), F.col("node").alias("airport")))
     return relational.union_all(*found)
 
 

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 
 from tessera.functions.text import WORD_PATTERN_RE2
 from tessera.operators import relational
@@ -14,9 +14,12 @@ def _set_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "set_lines").select("line")
 
 
-def set_lines_parse(spark: SparkSession, data_dir: str) -> DataFrame:
-    """``tag, value`` of every valid line, repeats kept; malformed lines are skipped."""
-    return parse_tagged_values(_set_lines(spark, data_dir))
+def set_lines_parse(spark: SparkSession, data_dir: str, counts: Observation | None = None) -> DataFrame:
+    """``tag, value`` of every valid line, repeats kept; malformed lines are skipped.
+
+    ``counts.get["skipped"]`` tells how many once the result has been computed.
+    """
+    return parse_tagged_values(_set_lines(spark, data_dir), counts=counts or Observation("set lines"))
 
 
 def set_lines_skipped(spark: SparkSession, data_dir: str) -> DataFrame:

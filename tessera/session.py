@@ -53,19 +53,6 @@ def new_work_dir(spark: SparkSession, name: str) -> str:
     return f"{root}/tessera/{name}-{uuid.uuid4().hex[:12]}"
 
 
-def is_local_path(path: str) -> bool:
-    return path.startswith("/") or path.startswith("file:")
-
-
-def local_path(path: str) -> str:
-    """The POSIX form of a ``file:`` URI (or the path itself)."""
-    if path.startswith("file://"):
-        return path[len("file://") :]
-    if path.startswith("file:"):
-        return path[len("file:") :]
-    return path
-
-
 def ship_package(spark: SparkSession) -> None:
     """Send this package to the executors, once per Spark context.
 

@@ -36,10 +36,10 @@ def write_striped(df: DataFrame, path: str, index_col: str = "i", width: int = 3
 
 
 def read_striped(spark: SparkSession, path: str) -> DataFrame:
-    """All stripes, with the ``stripe`` column recovered from the folder names."""
-    return spark.read.parquet(path)
+    """All stripes of a vector, with the ``stripe`` column recovered from the folder names."""
+    return spark.read.schema("i bigint, v double, stripe bigint").parquet(path)
 
 
 def read_stripe(spark: SparkSession, path: str, stripe: int) -> DataFrame:
     """Only stripe ``stripe``: the filter on the folder column prunes every other folder."""
-    return spark.read.parquet(path).where(F.col("stripe") == F.lit(stripe))
+    return read_striped(spark, path).where(F.col("stripe") == F.lit(stripe))

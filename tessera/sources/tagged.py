@@ -12,7 +12,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.functions.parse import parse_iso_date, parse_long
@@ -34,12 +34,16 @@ def tagged_value_is_valid(line: Column, tags: Sequence[str] = ("A", "B")) -> Col
     return (F.size(fields) == 2) & F.get(fields, 0).isin(list(tags)) & value.isNotNull()
 
 
-def parse_tagged_values(lines: DataFrame, line_col: str = "line", tags: Sequence[str] = ("A", "B")) -> DataFrame:
+def parse_tagged_values(lines: DataFrame, line_col: str = "line", tags: Sequence[str] = ("A", "B"),
+                        counts: Observation | None = None) -> DataFrame:
     """``tag, value`` for every valid tagged-value line, repeats kept.
 
     Fields are the runs of non-white-space characters, so tabs, spaces and
     leading blanks all separate; the tag must match exactly (case matters)
     and the value be an optional sign and digits fitting 64 bits.
+
+    ``counts`` takes the number of ``lines`` and of those ``skipped`` from the
+    same scan; they are there once the result has been computed.
     """
     fields = _tagged_value_fields(F.col(line_col))
     parsed = lines.select(fields.alias("_f")).select(
@@ -47,7 +51,10 @@ def parse_tagged_values(lines: DataFrame, line_col: str = "line", tags: Sequence
         parse_long(F.get("_f", 1), trim=False).alias("value"),
         F.size("_f").alias("_n"),
     )
-    return parsed.where((F.col("_n") == 2) & F.col("tag").isin(list(tags)) & F.col("value").isNotNull()).drop("_n")
+    valid = F.coalesce((F.col("_n") == 2) & F.col("tag").isin(list(tags)) & F.col("value").isNotNull(), F.lit(False))
+    if counts is not None:
+        parsed = parsed.observe(counts, F.count(F.lit(1)).alias("lines"), F.count_if(~valid).alias("skipped"))
+    return parsed.where(valid).drop("_n")
 
 
 def count_skipped_tagged_values(lines: DataFrame, line_col: str = "line", tags: Sequence[str] = ("A", "B")) -> DataFrame:
@@ -95,9 +102,10 @@ def parse_tagged_tables(lines: DataFrame, layouts: Mapping[str, Sequence[tuple[s
     return {tag: parse_tagged_table(lines, tag, fields, line_col, sep) for tag, fields in layouts.items()}
 
 
-def read_tagged_values(spark: SparkSession, paths: str | Sequence[str], tags: Sequence[str] = ("A", "B")) -> DataFrame:
-    """``tag, value`` from tagged-value text file(s)."""
-    return parse_tagged_values(read_lines(spark, paths, column="line"), "line", tags)
+def read_tagged_values(spark: SparkSession, paths: str | Sequence[str], tags: Sequence[str] = ("A", "B"),
+                       counts: Observation | None = None) -> DataFrame:
+    """``tag, value`` from tagged-value text file(s); ``counts`` as in ``parse_tagged_values``."""
+    return parse_tagged_values(read_lines(spark, paths, column="line"), "line", tags, counts)
 
 
 def read_tagged_tables(spark: SparkSession, paths: str | Sequence[str], layouts: Mapping[str, Sequence[tuple[str, str]]],

@@ -23,6 +23,9 @@ from tessera.operators import text as text_ops
 from tessera.session import stream_source_path
 from tessera.streaming.upsert import UpsertTable
 
+STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
+ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
 CORPUS_SCHEMA = T.StructType([
     T.StructField("doc_path", T.StringType()),
     T.StructField("line_no", T.LongType()),
@@ -97,11 +100,13 @@ def streaming_line_dedupe(spark: SparkSession, source: str, work: str,
                           files_per_batch: int | None = None) -> DataFrame:
     """Append each (file, line) once to a written table, dropping re-ingested copies.
 
-    The keys seen so far live in the streaming state store (a RocksDB store
-    keeps it on disk when the session selects that provider); the parquet
-    file sink commits each batch exactly once.
+    The keys seen so far live in a RocksDB state store, which keeps them on
+    disk instead of the executors' memory; the parquet file sink commits each
+    batch exactly once.
     """
     out = f"{work}/lines"
+    provider = spark.conf.get(STATE_STORE)
+    spark.conf.set(STATE_STORE, ROCKSDB)
     stream = corpus_stream(spark, source, files_per_batch).dropDuplicates(["doc_path", "line_no"])
     query = (stream.writeStream.format("parquet")
              .option("checkpointLocation", f"{work}/checkpoint")
@@ -109,5 +114,8 @@ def streaming_line_dedupe(spark: SparkSession, source: str, work: str,
              .outputMode("append")
              .trigger(availableNow=True)
              .start())
-    query.awaitTermination()
+    try:
+        query.awaitTermination()
+    finally:
+        spark.conf.set(STATE_STORE, provider)
     return spark.read.schema(CORPUS_SCHEMA).parquet(out)

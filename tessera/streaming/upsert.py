@@ -1,16 +1,16 @@
 """Key-value tables kept current by merging batches of partial values (upserts).
 
-A table lives in a folder of versions, ``v=<n>``; version ``n`` is version
-``n - 1`` merged with batch ``n`` (present keys add their values, new keys
-are inserted, other keys are untouched).  Each write of a version goes to a
-new attempt folder and is complete when Spark's ``_SUCCESS`` marker is in
-it.  Because a version is a pure function of the previous version and its
-batch, re-running a batch after a failure writes the same rows again: a
-streaming restart neither loses nor double-counts anything, and nothing
-written before is deleted.
-
-Every merge rewrites the table (a full outer join on the keys with the
-batch), which costs one pass over the table per batch.
+A table is a log: batch ``n`` is written to ``v=<n>`` with the sums of its own
+keys only, so a batch costs what it holds, however large the table is.  The
+table's rows are the sums over all batches.  After every ``MERGE_AFTER`` batches
+the log is merged into one folder, ``merged=<n>``, which stands for all batches
+up to ``n`` and keeps reading cheap.
+
+Each write goes to a new attempt folder and is complete when Spark's
+``_SUCCESS`` marker is in it.  What a folder holds follows from its batches
+alone, so running a batch again after a failure changes nothing: a streaming
+restart neither loses nor double-counts rows, and nothing written before is
+deleted.
 """
 
 from __future__ import annotations
@@ -22,55 +22,64 @@ from pyspark.sql import functions as F
 
 from tessera.session import complete_attempt, list_subdirs, new_attempt
 
+MERGE_AFTER = 16
+
 
 class UpsertTable:
-    """A versioned table keyed by ``keys`` whose ``values`` add up on merge."""
+    """A table keyed by ``keys`` whose ``values`` add up on merge."""
 
-    def __init__(self, spark: SparkSession, path: str, keys: Sequence[str], values: Sequence[str]):
+    def __init__(self, spark: SparkSession, path: str, keys: Sequence[str], values: Sequence[str],
+                 merge_after: int = MERGE_AFTER):
         self.spark = spark
         self.path = path.rstrip("/")
         self.keys = list(keys)
         self.values = list(values)
+        self.merge_after = merge_after
 
-    def version_path(self, version: int) -> str:
-        return f"{self.path}/v={version}"
-
-    def _complete(self, version: int) -> str | None:
-        return complete_attempt(self.spark, self.version_path(version))
+    def _complete(self, kind: str) -> dict[int, str]:
+        """The complete folders ``<kind>=<n>`` by number, ascending."""
+        found = {}
+        for name in list_subdirs(self.spark, self.path):
+            label, _, number = name.partition("=")
+            where = complete_attempt(self.spark, f"{self.path}/{name}") if label == kind and number.isdigit() else None
+            if where:
+                found[int(number)] = where
+        return dict(sorted(found.items()))
 
     def versions(self) -> list[int]:
-        """Complete versions, ascending."""
-        found = []
-        for name in list_subdirs(self.spark, self.path):
-            if name.startswith("v=") and name[2:].isdigit() and self._complete(int(name[2:])):
-                found.append(int(name[2:]))
-        return sorted(found)
+        """Numbers of the complete batches, ascending."""
+        return list(self._complete("v"))
 
-    def latest(self, before: int | None = None) -> int | None:
-        vs = [v for v in self.versions() if before is None or v < before]
-        return vs[-1] if vs else None
+    def _sums(self, rows: DataFrame) -> DataFrame:
+        return rows.groupBy(*self.keys).agg(*[F.sum(v).cast("bigint").alias(v) for v in self.values])
+
+    def _parts(self, version: int | None = None) -> list[str]:
+        """The folders that add up to the table after batch ``version`` (default: the last)."""
+        def until(found: dict[int, str]) -> dict[int, str]:
+            return {n: where for n, where in found.items() if version is None or n <= version}
+
+        merged = until(self._complete("merged"))
+        base = max(merged, default=-1)
+        later = [where for n, where in until(self._complete("v")).items() if n > base]
+        return [merged[base], *later] if merged else later
 
     def read(self, version: int | None = None) -> DataFrame | None:
-        v = self.latest() if version is None else version
-        where = self._complete(v) if v is not None else None
-        return self.spark.read.parquet(where) if where else None
-
-    def merge(self, batch: DataFrame, version: int) -> DataFrame:
-        """Write version ``version`` = (latest version below it) merged with ``batch``."""
-        partial = batch.groupBy(*self.keys).agg(*[F.sum(v).alias(v) for v in self.values])
-        base_version = self.latest(before=version)
-        if base_version is None:
-            merged = partial
-        else:
-            base = self.read(base_version)
-            b = base.select(*self.keys, *[F.col(v).alias(f"_old_{v}") for v in self.values])
-            joined = b.join(partial, self.keys, "full_outer")
-            merged = joined.select(
-                *self.keys,
-                *[(F.coalesce(F.col(f"_old_{v}"), F.lit(0)) + F.coalesce(F.col(v), F.lit(0))).alias(v)
-                  for v in self.values],
-            )
-        casts = [F.col(k) for k in self.keys] + [F.col(v).cast("bigint").alias(v) for v in self.values]
-        target = new_attempt(self.version_path(version))
-        merged.select(*casts).write.parquet(target)
-        return self.spark.read.parquet(target)
+        """The table after batch ``version`` (default: the last), or None without batches."""
+        parts = self._parts(version)
+        if not parts:
+            return None
+        rows = self.spark.read.parquet(*parts)
+        return rows.select(*self.keys, *self.values) if len(parts) == 1 else self._sums(rows)
+
+    def merge(self, batch: DataFrame, version: int) -> None:
+        """Add the values of batch number ``version``; a batch that is there already is not added again."""
+        if version not in self._complete("v"):
+            self._sums(batch).write.parquet(new_attempt(f"{self.path}/v={version}"))
+        if len(self._parts(version)) > self.merge_after:
+            self.write_merged(version)
+
+    def write_merged(self, version: int) -> DataFrame:
+        """Write the whole table after batch ``version`` to one folder and return it."""
+        if version not in self._complete("merged"):
+            self.read(version).write.parquet(new_attempt(f"{self.path}/merged={version}"))
+        return self.read(version)

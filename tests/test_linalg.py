@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
 from tessera.operators import linalg
@@ -107,3 +108,17 @@ def test_matvec_missing_entries_are_zero(spark):
     x = spark.createDataFrame([(0, 4.0)], "i bigint, v double")
     assert sorted(tuple(r) for r in linalg.matvec(m, x).collect()) == [(0, 8.0), (5, 0.0)]
     assert sorted(tuple(r) for r in linalg.matvec(m, x, broadcast=False).collect()) == [(0, 8.0), (5, 0.0)]
+
+
+def test_only_needed_stripes_are_read(spark, scratch):
+    path = os.path.join(scratch, "stripes")
+    write_striped(spark.createDataFrame([(i, float(i)) for i in range(12)], "i bigint, v double"), path, "i", 3)
+    for name in os.listdir(os.path.join(path, "stripe=2")):
+        with open(os.path.join(path, "stripe=2", name), "wb") as file:
+            file.write(b"made unreadable for this test")
+    cells = spark.createDataFrame([(0, 1, 2.0), (0, 10, 1.0), (1, 4, 3.0), (2, 90, 5.0)], "i bigint, j bigint, v double")
+    found = linalg.matvec_striped(cells, read_striped(spark, path), 3)
+    assert sorted(map(tuple, found.collect())) == [(0, 12.0), (1, 12.0), (2, 0.0)]
+    assert sorted(r.i for r in read_stripe(spark, path, 3).collect()) == [9, 10, 11]
+    with pytest.raises(Exception):
+        read_striped(spark, path).collect()

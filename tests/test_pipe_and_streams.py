@@ -49,7 +49,7 @@ def test_piped_lemma_count_equals_the_native_count(spark):
 def test_failing_command_fails_the_job(spark):
     lines = spark.createDataFrame([("a b",), ("c",)], "text string")
     fail = shlex.join([sys.executable, "-c", "import sys; sys.stdin.read(); sys.exit(3)"])
-    cat = shlex.join([sys.executable, "-m", "tessera.operators.programs.count_reducer"])
+    cat = pipe.program_command(spark, "count_reducer")
     with pytest.raises(Exception):
         pipe.pipe_map_reduce(lines, fail, cat).collect()
 
@@ -117,3 +117,18 @@ def test_upsert_table_rerun_of_a_version_is_idempotent(spark, scratch):
     table.merge(second, 1)
     assert _as_dict(table.read(), "k", "n") == {"a": 1, "b": 7, "c": 1}
     assert table.versions() == [0, 1]
+    assert _as_dict(table.read(0), "k", "n") == {"a": 1, "b": 2}
+
+
+def test_upsert_table_writes_only_the_keys_of_a_batch(spark, scratch):
+    table = UpsertTable(spark, os.path.join(scratch, "t"), ["k"], ["n"], merge_after=3)
+    total = {}
+    for number in range(9):
+        batch = {"all": 1, f"k{number % 4}": number}
+        for key, value in batch.items():
+            total[key] = total.get(key, 0) + value
+        table.merge(spark.createDataFrame(list(batch.items()), "k string, n bigint"), number)
+        written = spark.read.parquet(os.path.join(scratch, "t", f"v={number}", "attempt=*"))
+        assert _as_dict(written, "k", "n") == batch
+        assert _as_dict(table.read(), "k", "n") == total
+    assert any(name.startswith("merged=") for name in os.listdir(os.path.join(scratch, "t")))

@@ -4,11 +4,13 @@ from __future__ import annotations
 
 import os
 
+from pyspark.sql import Observation
 from pyspark.sql import functions as F
 
 from tessera.plans.corpus import read_count_lines
 from tessera.sources.graph_files import read_link_matrix, read_route_lines, write_link_matrix
 from tessera.sources.matrix import read_matrix, read_vector, write_matrix
+from tessera.sources.tagged import parse_tagged_values
 from tessera.sources.text_files import read_lines, write_delimited, write_lines
 
 
@@ -96,3 +98,10 @@ def test_tagged_files_and_header_csv(spark, scratch):
         fh.write('id,city,qty\n1,"",\n2, Oslo ,3\n')
     rows = [tuple(r) for r in read_header_csv(spark, csv_path).orderBy("id").collect()]
     assert rows == [("1", "", None), ("2", " Oslo ", "3")]
+
+
+def test_skipped_lines_are_counted_in_the_same_scan(spark):
+    lines = spark.createDataFrame([("A 1",), ("",), ("B x",), ("b 2",), ("B\t-7",)], "line string")
+    counts = Observation("lines of the test")
+    assert sorted(map(tuple, parse_tagged_values(lines, counts=counts).collect())) == [("A", 1), ("B", -7)]
+    assert counts.get == {"lines": 5, "skipped": 3}
