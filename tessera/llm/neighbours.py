@@ -197,6 +197,8 @@ def nearest_neighbours(embeddings: DataFrame, is_query: Column, queries_share: f
     zero = ~F.exists("embedding", lambda c: c != 0)
     usable = embeddings.filter(F.col("vec_id").isNotNull() & finite("embedding") & ~zero)
     length = usual_length(usable, "embedding")
+    if not length:
+        return spark.createDataFrame([], "query_id long, rank int, vec_id long, score double")
     same = ["_one", "_other"]
     vectors = usable.filter(F.size("embedding") == length).select(
         F.col("vec_id").cast("long"), F.col("embedding").alias("vector"), is_query.alias("_asks"),
