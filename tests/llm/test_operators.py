@@ -213,6 +213,29 @@ def test_licence_notices_wrapped_over_lines(spark):
     assert sorted((r.doc_id, r.line, r.family) for r in found) == expected
 
 
+def test_licence_headers_that_no_template_states_whole(spark):
+    apache = (
+        'Licensed under the Apache License, Version 2.0 (the "License");\nyou may not use this file except in compliance with '
+        "the License.\nYou may obtain a copy of the License at\n\n    http://www.apache.org/licenses/LICENSE-2.0"
+    )
+    lgpl = (
+        "This library is free software; you can redistribute it and/or\nmodify it under the terms of the GNU Lesser General "
+        "Public\nLicense as published by the Free Software Foundation; either\nversion 2.1 of the License, or any later version."
+    )
+    isc = (
+        "Permission to use, copy, modify, and/or distribute this software for any\npurpose with or without fee is hereby "
+        "granted, provided that the above\ncopyright notice and this permission notice appear in all copies."
+    )
+    prose = "the ferry left late and nobody on the quay had a ticket for it " * 2000
+    texts = [apache, lgpl, isc, f"{prose}{isc}", "The driving license was released under the old rules, version 2.0 of the form."]
+    docs = _docs(spark, [*enumerate(texts), (0, prose), (0, apache), (8, prose[:400])])  # id 0 stands for three rows
+    model = licences.fit(docs)
+    found = sorted((r.doc_id, r.family) for r in licences.find_licences(docs, model).collect())
+    assert found == [(0, "apache"), (0, "apache"), (1, "lgpl"), (2, "isc"), (3, "isc")]
+    assert licences.find_licences(docs.limit(0), model).count() == 0
+    assert licences.find_licences(docs, licences.fit(docs.limit(0))).filter("doc_id = 0").count() == 2
+
+
 def test_url_lists_apply_as_of_the_fetch(spark):
     day = [datetime(2024, 1, d) for d in range(1, 10)]
     entries = [
