@@ -1,12 +1,13 @@
 """Hashed n-gram features of texts, computed with numpy on whole texts.
 
 Every featuriser returns the sorted distinct feature numbers of one text,
-below ``2 ** bits``.  Long texts are read in overlapping stretches, so the
-memory needed does not grow with the length of the text.
+below ``2 ** bits``.  Long texts are read in overlapping stretches, so little
+memory is needed beyond the text and its features.
 """
 
 from __future__ import annotations
 
+import re
 from collections.abc import Callable, Iterator
 
 import numpy as np
@@ -14,6 +15,7 @@ import numpy as np
 Featuriser = Callable[[str], np.ndarray]
 
 STRETCH = 1 << 19
+_WHITE = re.compile(r"\s")
 _MULTIPLIER = np.uint32(0x9E3779B1)
 _SPACE, _WORD, _MARK = 0, 1, 2
 #: Class of each character below 0x3001; the ones above count as word characters.
@@ -84,25 +86,41 @@ def token_hashes(text: str) -> np.ndarray:
     return sums[kinds[first] != _SPACE]
 
 
+def _whole_words(text: str) -> Iterator[str]:
+    """The text in stretches that end at white space, so that no word is cut."""
+    start = 0
+    while start < len(text):
+        space = _WHITE.search(text, start + STRETCH)
+        end = space.end() if space else len(text)
+        yield text[start:end]
+        start = end
+
+
 def word_ngrams(orders: tuple[int, ...], bits: int) -> Featuriser:
     """Distinct n-grams of tokens, case kept.
 
     A token that repeats the last or the last but one is read as the mark
-    "again", so that repetition shows whatever word is repeated; a token in
-    capitals only also counts as the mark "capitals".
+    "again", so that repetition shows whatever word is repeated; a text in
+    capitals only also has the mark "capitals".  Each stretch of a long text
+    starts with the last tokens of the one before, so that the features are
+    those of the whole text.
     """
     again, capitals = np.uint32(0xA6A17), np.uint32(0xCA9)
+    carried = max(orders) + 1  # two tokens that decide about "again", and the start of an n-gram
 
     def features(text: str) -> np.ndarray:
         parts: list[np.ndarray] = []
-        for piece in _stretches(text, 64):
-            tokens = token_hashes(piece)
+        last = np.empty(0, np.uint32)
+        for piece in _whole_words(text):
+            tokens = np.concatenate([last, token_hashes(piece)])
             repeated = tokens.copy()
             for back in (1, 2):
                 repeated[back:][tokens[back:] == tokens[:-back]] = again
-            parts += [_scatter(g, bits) for g in _grams(repeated, orders, 11)]
-            if piece.isupper():
-                parts.append(_scatter(np.array([capitals]), bits))
+            # The first two of a full carry lack the tokens before them, and were read with the last stretch.
+            parts += [_scatter(g, bits) for g in _grams(repeated[2 if len(last) == carried else 0 :], orders, 11)]
+            last = tokens[-carried:]
+        if text.isupper():
+            parts.append(_scatter(np.array([capitals]), bits))
         return _distinct(parts)
 
     return features
