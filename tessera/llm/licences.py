@@ -196,8 +196,8 @@ def find_licences(docs: DataFrame, model: LicenceModel) -> DataFrame:
     """``doc_id``, ``line`` (from 0), ``family`` and ``probability`` of each licence notice.
 
     Every passage of every text is classified, and ``line`` is where the
-    notice starts; of notices of one family that share lines, the first
-    stands for all.  Null and empty texts have no notices; null and repeated
+    notice starts; of runs of lines that overlap and name one family, the one
+    that ends first stands for all.  Null and empty texts have no notices; null and repeated
     ids pass through, each row by itself; other columns are ignored.
     """
     read = passages(docs).withColumn("words", F.expr("transform(tokens, t -> t.word)"))
@@ -205,6 +205,7 @@ def find_licences(docs: DataFrame, model: LicenceModel) -> DataFrame:
     cases = " ".join(f"WHEN '{family}' THEN {_template_runs(family)}" for family in TEMPLATES)
     runs = likely.select("row", "doc_id", "verdict.*", F.explode(F.expr(f"CASE verdict.family {cases} END")).alias("run"))
     notices = runs.groupBy("row", "doc_id", "family", "run").agg(F.max("probability").alias("probability"))
-    earlier = Window.partitionBy("row", "family").orderBy("run.line", "run.stop").rowsBetween(Window.unboundedPreceding, -1)
+    by_end = Window.partitionBy("row", "family").orderBy("run.stop", F.desc("run.line"))
+    earlier = by_end.rowsBetween(Window.unboundedPreceding, -1)
     first = notices.withColumn("covered", F.max("run.stop").over(earlier)).filter("covered IS NULL OR run.line > covered")
     return first.select("doc_id", "run.line", "family", "probability")

@@ -236,6 +236,12 @@ def test_licence_headers_that_no_template_states_whole(spark):
     assert licences.find_licences(docs, licences.fit(docs.limit(0))).filter("doc_id = 0").count() == 2
 
 
+def test_licence_notice_that_a_passage_cuts(spark):
+    before = " ".join(["bridge"] * (licences.PASSAGE - 5) + ["by"])  # the first passage ends before "4.0"
+    docs = _docs(spark, [(1, f"{before}\nLicensed under CC BY-NC 4.0."), (2, before)])
+    assert [(r.doc_id, r.line) for r in licences.find_licences(docs, licences.fit(docs)).collect()] == [(1, 1)]
+
+
 def test_url_lists_apply_as_of_the_fetch(spark):
     day = [datetime(2024, 1, d) for d in range(1, 10)]
     entries = [
