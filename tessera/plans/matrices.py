@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tessera.operators import linalg, relational
 from tessera.session import default_parallelism, new_work_dir, read_table
-from tessera.sources.matrix import read_stripe, read_striped, write_striped
+from tessera.sources.matrix import read_every_stripe, read_stripe, read_striped, write_striped
 
 
 def _cells(spark: SparkSession, data_dir: str, tag: str) -> DataFrame:
@@ -79,7 +79,7 @@ def vector_stripes(spark: SparkSession, data_dir: str, width: int = 3) -> DataFr
     written = read_stripe(spark, out, last).count()
     if written != vector.where(F.col("i") >= last * width).count():
         raise RuntimeError(f"stripe {last} of {out} does not hold its entries")
-    return read_striped(spark, out).select(F.col("stripe").cast("bigint"), "i", "v")
+    return read_every_stripe(spark, out).select("stripe", "i", "v")
 
 
 # SQL (DuckDB) stating the results over ``matrix_cells`` and ``vector_entries``.

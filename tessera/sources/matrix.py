@@ -11,6 +11,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.operators.linalg import stripe_of
+from tessera.session import path_exists
+from tessera.sources.small_files import ParquetFile, mounted_folder, read_groups, write_groups
 
 
 def read_matrix(spark: SparkSession, path: str, tagged: bool = False, sep: str = ";") -> DataFrame:
@@ -31,7 +33,12 @@ def write_matrix(df: DataFrame, path: str, sep: str = ";", mode: str = "errorife
 
 def write_striped(df: DataFrame, path: str, index_col: str = "i", width: int = 3, mode: str = "errorifexists") -> str:
     """Write ``df`` with one folder per stripe ``index_col div width``."""
-    df.withColumn("stripe", stripe_of(index_col, width)).write.mode(mode).partitionBy("stripe").parquet(path)
+    striped = df.withColumn("stripe", stripe_of(index_col, width))
+    folder = mounted_folder(df.sparkSession, path) if mode == "errorifexists" else None
+    if folder is not None:
+        write_groups(striped, folder, ["stripe"], ParquetFile)
+    else:
+        striped.write.mode(mode).partitionBy("stripe").parquet(path)
     return path
 
 
@@ -40,6 +47,17 @@ def read_striped(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema("i bigint, v double, stripe bigint").parquet(path)
 
 
+def read_every_stripe(spark: SparkSession, path: str) -> DataFrame:
+    """The rows of ``read_striped`` for jobs that need all stripes; fast for very many small ones."""
+    folder = mounted_folder(spark, path)
+    return read_groups(spark, folder, ["stripe"], ParquetFile, "i bigint, v double") if folder else read_striped(spark, path)
+
+
 def read_stripe(spark: SparkSession, path: str, stripe: int) -> DataFrame:
-    """Only stripe ``stripe``: the filter on the folder column prunes every other folder."""
-    return read_striped(spark, path).where(F.col("stripe") == F.lit(stripe))
+    """Only stripe ``stripe``: no other folder is listed or opened."""
+    only = f"{path}/stripe={stripe}"
+    if path_exists(spark, only):
+        rows = spark.read.schema("i bigint, v double, stripe bigint").option("basePath", path).parquet(only)
+    else:
+        rows = read_striped(spark, path)
+    return rows.where(F.col("stripe") == F.lit(stripe))
