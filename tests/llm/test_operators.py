@@ -21,6 +21,7 @@ from tessera.llm import (
     content_dedup, licences, ngram_join, packing, personal_data, pieces, quality_classifier, quality_rules, toxicity, url_lists,
 )
 from tessera.llm.tokens import vocabulary_path
+from tessera.session import write_and_read
 
 SCHEMA = "doc_id long, text string, row int, h int, node string, size int, score int, line int, n int, value int, ids int"
 
@@ -91,6 +92,28 @@ def test_near_duplicates_match_brute_force(spark):
     assert {tuple(r) for r in ngram_join.near_duplicates(_docs(spark, rows)).collect()} == _near_groups(rows)
 
 
+def test_many_near_copies_of_one_text_are_not_stored_as_all_pairs(spark, monkeypatch):
+    rng, pairs = random.Random(8), []
+    base = [f"w{i}" for i in range(60)]
+    rows = [(0, " ".join(base))]
+    for i in range(1, 600):  # every second copy is too far from all others to link
+        words = list(base)
+        for place in rng.sample(range(4, 56, 6), 1 + i % 2):
+            words[place] = f"x{i}"
+        rows.append((i, " ".join(words)))
+
+    def counted(df, path):
+        written = write_and_read(df, path)
+        if written.columns == ["a", "b"]:
+            pairs.append(written.count())
+        return written
+
+    monkeypatch.setattr(ngram_join, "write_and_read", counted)
+    found = {r.doc_id: r.component_id for r in ngram_join.near_duplicates(_docs(spark, rows)).collect()}
+    assert found == {i: i if i % 2 else 0 for i in range(600)} | {i: 0 for i in range(600) if i % 2 == 0}
+    assert max(pairs) < 10 * len(rows)
+
+
 def test_classifiers_tell_held_out_rows_apart(labelled):
     docs, labels = labelled
     known = labels.filter("doc_id % 5 <> 0")
