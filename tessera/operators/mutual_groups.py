@@ -54,28 +54,35 @@ def _trimmed(edges: DataFrame) -> DataFrame:
     return kept.join(inner.withColumnRenamed("node", "dst"), "dst", "left_semi").select("src", "dst")
 
 
-def _coloured(edges: DataFrame, phase: int, partitions: int | None) -> DataFrame:
-    """``node, above, below``: the least mark that reaches each node, and the least it reaches."""
-    forward, backward = OutLinks(edges, partitions), OutLinks(turned(edges), partitions)
-    # The hash of one integer is a permutation of the integers, so no two nodes share a mark.
-    mark = F.xxhash64(F.lit(phase), "node")
-    colours = cut_lineage(all_nodes(edges).select("node", mark.alias("above"), mark.alias("below")))
+def _least_marks(edges: DataFrame, marks: DataFrame, partitions: int | None) -> DataFrame:
+    """``node, mark``: the least mark among each node of ``marks`` and all nodes that reach it.
+
+    A self-link keeps a node's own mark in the running.  So each step reads
+    the marks of the one before it in one place only, and steps in a row cost
+    what they cost one by one.
+    """
+    loops = marks.select(F.col("node").alias("src"), F.col("node").alias("dst"))
+    along = OutLinks(edges.select("src", "dst").unionByName(loops), partitions)
     before = None
     while True:
-        # Colours only ever fall, so equal sums mean that none has changed.
-        total = colours.agg(*[F.sum(F.col(c).cast("decimal(38,0)")) for c in ("above", "below")]).first()
+        # Marks only ever fall, so equal sums mean that none has changed.
+        total = marks.agg(F.sum(F.col("mark").cast("decimal(38,0)"))).first()
         if total == before:
-            forward.release()
-            backward.release()
-            return colours
+            along.release()
+            return marks
         before = total
         for _ in range(STEPS):
-            none = F.lit(None).cast("long")
-            down = forward.carry(colours.select("node", "above")).select(F.col("dst").alias("node"), "above", none.alias("below"))
-            up = backward.carry(colours.select("node", "below")).select(F.col("dst").alias("node"), none.alias("above"), "below")
-            every = colours.unionByName(down).unionByName(up)
-            colours = every.groupBy("node").agg(F.min("above").alias("above"), F.min("below").alias("below"))
-        colours = cut_lineage(colours)
+            marks = along.carry(marks).groupBy(F.col("dst").alias("node")).agg(F.min("mark").alias("mark"))
+        marks = cut_lineage(marks)
+
+
+def _coloured(edges: DataFrame, phase: int, partitions: int | None) -> DataFrame:
+    """``node, above, below``: the least mark that reaches each node, and the least it reaches."""
+    # The hash of one integer is a permutation of the integers, so no two nodes share a mark.
+    marks = cut_lineage(all_nodes(edges).select("node", F.xxhash64(F.lit(phase), "node").alias("mark")))
+    above = _least_marks(edges, marks, partitions).withColumnRenamed("mark", "above")
+    below = _least_marks(turned(edges), marks, partitions).withColumnRenamed("mark", "below")
+    return cut_lineage(above.join(below, "node"))
 
 
 def mutual_groups(edges: DataFrame, partitions: int | None = None) -> DataFrame:
@@ -87,7 +94,7 @@ def mutual_groups(edges: DataFrame, partitions: int | None = None) -> DataFrame:
     """
     links = cut_lineage(edges.select("src", "dst").filter("src <> dst").distinct())
     short = shortcuts(links).unionByName(turned(shortcuts(turned(links))))
-    links = links.unionByName(short).distinct()
+    links = links.unionByName(short)
     grouped = links.where(F.lit(False)).select(F.col("src").alias("node"), F.lit(0).alias("phase"), F.col("src").alias("pivot"))
     phase = 0
     while True:
@@ -100,7 +107,7 @@ def mutual_groups(edges: DataFrame, partitions: int | None = None) -> DataFrame:
         open_ = colours.filter("above <> below")
         starts = open_.select(F.col("node").alias("src"), "above", "below")
         ends = open_.select(F.col("node").alias("dst"), "above", "below")
-        links = links.join(starts, "src").join(ends, ["dst", "above", "below"]).select("src", "dst")
+        links = cut_lineage(links.join(starts, "src").join(ends, ["dst", "above", "below"]).select("src", "dst"))
         phase += 1
     groups = grouped.groupBy("phase", "pivot").agg(F.min("node").alias("group_id"), F.count(F.lit(1)).alias("size"))
     known = grouped.join(groups, ["phase", "pivot"]).select("node", "group_id", "size")

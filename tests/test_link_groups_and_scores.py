@@ -8,6 +8,7 @@ import numpy as np
 import pandas as pd
 import pytest
 
+from tessera.operators import mutual_groups as groups_module
 from tessera.operators.hits import hits
 from tessera.operators.mutual_groups import mutual_groups
 from tessera.plans import links, points, routes
@@ -52,6 +53,20 @@ def test_graphs_without_groups(spark):
     assert sorted(map(tuple, mutual_groups(_edges(spark, [(3, 3), (4, 7)])).collect())) == [(3, 3, 1), (4, 4, 1), (7, 7, 1)]
 
 
+def _frames_cut(monkeypatch, module):
+    """The frames whose lineage the module cuts from now on."""
+    frames, cut = [], module.cut_lineage
+    monkeypatch.setattr(module, "cut_lineage", lambda frame: frames.append(frame) or cut(frame))
+    return frames
+
+
+def test_steps_in_a_row_read_the_links_once_each(spark, monkeypatch):
+    frames = _frames_cut(monkeypatch, groups_module)
+    assert {r.size for r in mutual_groups(_edges(spark, [(0, 1), (1, 2), (2, 0), (2, 3)]), partitions=1).collect()} == {1, 3}
+    joins = [frame._jdf.queryExecution().analyzed().toString().count("Join ") for frame in frames]
+    assert groups_module.STEPS <= max(joins) <= 2 * groups_module.STEPS
+
+
 def test_hub_scores_match_numpy(spark, small_dir):
     frame = pd.read_parquet(os.path.join(small_dir, "link_edges.parquet"))[["src", "dst"]].drop_duplicates()
     nodes = sorted(set(frame.src) | set(frame.dst))
