@@ -8,6 +8,7 @@ import numpy as np
 import pandas as pd
 import pytest
 
+from tessera.operators import hits as hits_module
 from tessera.operators import mutual_groups as groups_module
 from tessera.operators.hits import hits
 from tessera.operators.mutual_groups import mutual_groups
@@ -67,6 +68,14 @@ def test_steps_in_a_row_read_the_links_once_each(spark, monkeypatch):
     assert groups_module.STEPS <= max(joins) <= 2 * groups_module.STEPS
 
 
+def test_hub_scores_move_as_sums_between_parts(spark, monkeypatch):
+    frames = _frames_cut(monkeypatch, hits_module)
+    pairs = [(a, b) for a in range(30) for b in range(30)]
+    assert {(r.hub, r.authority) for r in hits(_edges(spark, pairs), 5, partitions=2).collect()} == {(1.0, 1.0)}
+    moved = [frame.count() for frame in frames if "scores" in frame.columns]
+    assert moved and max(moved) <= 4
+
+
 def test_hub_scores_match_numpy(spark, small_dir):
     frame = pd.read_parquet(os.path.join(small_dir, "link_edges.parquet"))[["src", "dst"]].drop_duplicates()
     nodes = sorted(set(frame.src) | set(frame.dst))
